@@ -3,6 +3,13 @@
 A *tables folder* holds one Parquet table per input, ``<folder>/<name>.parquet``.
 Readers select columns by name, so Catalyst prunes the scan to what a job
 uses and pushes its filters into the Parquet reader.
+
+A large table arrives as many files and row groups, and its scan already
+runs as many tasks as the cluster has cores.  A small table written as one
+row group would be parsed by a single task, so such a scan is spread
+round-robin over the session's default parallelism; the check only plans
+the scan (no job runs) and never adds a shuffle to a table that is already
+split.
 """
 
 from __future__ import annotations
@@ -14,9 +21,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` unchanged when its scan has at least one partition per core,
+    else round-robin repartitioned to the default parallelism."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table of a tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
