@@ -17,8 +17,8 @@ from lakezones.functions.values import day_text, double_text, integer_text
 RESPONSE_TIME_PATTERN = r"response_time=([\d.]+)s"
 # User id: digits and dots, unanchored ("7.0" is read, then typed to 7).
 USER_ID_PATTERN = r"user_id=([\d.]+)"
-# Bracketed timestamp and the event word at the start of a stripped line.
-STAMPED_LINE_PATTERN = r"^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\] (\S+)"
+# Bracketed timestamp at the start of a stripped line.
+STAMPED_LINE_PATTERN = r"^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\]"
 
 # Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -69,5 +69,6 @@ def stamped_day(content: Column | str) -> Column:
 
 
 def stamped_event(content: Column | str) -> Column:
-    """Event word after the bracketed timestamp, case kept."""
-    return F.nullif(F.regexp_extract(_col(content), STAMPED_LINE_PATTERN, 2), F.lit(""))
+    """Event word after the bracketed timestamp (the third space-separated
+    word, since the timestamp holds a space), case kept; NULL when absent."""
+    return F.nullif(F.try_element_at(F.split(_col(content), " "), F.lit(3)), F.lit(""))

@@ -35,13 +35,13 @@ _FILLED_SELECT = """SELECT campaign_id, campaign_name, ad_set_name, ad_id,
     coalesce(conversions, 0) AS conversions,
     coalesce(conversion_rate, 0.0) AS conversion_rate,
     cost_per_conversion, start_date AS "date"
-  FROM typed"""
+  FROM typed_ads"""
 
-TYPED_ADS_CTE = f"typed AS ({_typed_select('raw_ads')})"
-FILLED_ADS_CTE = TYPED_ADS_CTE + f",\nfilled AS ({_FILLED_SELECT})"
+TYPED_ADS_CTE = f"typed_ads AS ({_typed_select('raw_ads')})"
+FILLED_ADS_CTE = TYPED_ADS_CTE + f",\nfilled_ads AS ({_FILLED_SELECT})"
 
 CLEANSED_ADS_CTE = FILLED_ADS_CTE + """,
-ranked AS (
+ranked_ads AS (
   SELECT *, row_number() OVER (
     PARTITION BY ad_name, platform, objective
     ORDER BY start_date NULLS LAST, ad_id NULLS LAST, campaign_id NULLS LAST,
@@ -50,8 +50,8 @@ ranked AS (
              budget NULLS LAST, impressions NULLS LAST, clicks NULLS LAST, ctr NULLS LAST,
              cpc NULLS LAST, conversions NULLS LAST, conversion_rate NULLS LAST,
              cost_per_conversion NULLS LAST) AS rn
-  FROM filled),
-ads AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1)"""
+  FROM filled_ads),
+ads AS (SELECT * EXCLUDE (rn) FROM ranked_ads WHERE rn = 1)"""
 
 CLEANSE_ADS_SQL = "WITH " + CLEANSED_ADS_CTE + "\nSELECT * FROM ads"
 
@@ -67,18 +67,18 @@ SELECT platform, objective, count(*) AS ads, avg(ctr) AS avg_ctr,
 FROM ads GROUP BY platform, objective"""
 
 AD_RATIO_AUDIT_SQL = "WITH " + TYPED_ADS_CTE + """,
-d AS (SELECT DISTINCT ad_id, ctr, clicks, impressions FROM typed
+d AS (SELECT DISTINCT ad_id, ctr, clicks, impressions FROM typed_ads
       WHERE ctr IS NOT NULL AND clicks IS NOT NULL AND impressions > 0)
 SELECT ad_id, ctr, 100 * clicks::DOUBLE / impressions AS computed_ctr FROM d
 WHERE abs(ctr - 100 * clicks::DOUBLE / impressions) > 0.5"""
 
 CAMPAIGN_ROLLUP_SQL = "WITH " + (
-    f"typed AS ({_typed_select('(SELECT DISTINCT * FROM raw_ads)')}),\n"
-    f"filled AS ({_FILLED_SELECT})") + """
+    f"typed_ads AS ({_typed_select('(SELECT DISTINCT * FROM raw_ads)')}),\n"
+    f"filled_ads AS ({_FILLED_SELECT})") + """
 SELECT campaign_id, ad_set_name, count(*) AS ads, sum(budget)::DECIMAL(28,2) AS budget,
        sum(clicks)::BIGINT AS clicks, sum(conversions)::BIGINT AS conversions,
        sum(clicks * cpc)::DECIMAL(38,2) AS cost
-FROM filled GROUP BY GROUPING SETS ((campaign_id, ad_set_name), (campaign_id))"""
+FROM filled_ads GROUP BY GROUPING SETS ((campaign_id, ad_set_name), (campaign_id))"""
 
 ACTIVE_ADS_PER_DAY_SQL = "WITH " + CLEANSED_ADS_CTE + """,
 days AS (SELECT unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS day, platform
@@ -88,4 +88,4 @@ SELECT day, count(*) AS ads, count(DISTINCT platform) AS platforms FROM days GRO
 AD_DEDUP_MERGES_SQL = "WITH " + FILLED_ADS_CTE + """
 SELECT ad_name, platform, objective, count(*) AS "rows",
        count(DISTINCT ad_id) AS distinct_ad_ids, count(DISTINCT start_date) AS distinct_days
-FROM filled GROUP BY ad_name, platform, objective"""
+FROM filled_ads GROUP BY ad_name, platform, objective"""

@@ -77,7 +77,7 @@ def clean_users(raw: DataFrame) -> DataFrame:
     address = python_literal_struct("address", ADDRESS_SCHEMA)
     name = python_literal_struct("name", NAME_SCHEMA)
     typed = raw.select(
-        _strict_integer("id").alias("id"),
+        integer_text("id").alias("id"),
         _marker_free("email", lower=True).alias("email"),
         F.col("username"),
         name["firstname"].alias("firstname"),

@@ -44,8 +44,8 @@ s AS (
   SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') AS content FROM server_log_lines
 ),
 p AS (
-  SELECT regexp_extract(content, '^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\] (\S+)', 1) AS stamp,
-         regexp_extract(content, '^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\] (\S+)', 2) AS event,
+  SELECT regexp_extract(content, '^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\]', 1) AS stamp,
+         nullif(split_part(content, ' ', 3), '') AS event,
          CASE WHEN regexp_full_match(regexp_extract(content, 'response_time=([0-9.]+)s', 1),
                                      '[0-9]+(\.[0-9]*)?|\.[0-9]+')
               THEN TRY_CAST(regexp_extract(content, 'response_time=([0-9.]+)s', 1) AS DOUBLE) END

@@ -44,3 +44,11 @@ def test_cleansed_logs_round_trip(spark, tables_odd):
 def test_logs_land_as_json_lines(spark, tables_odd):
     landed = logs.land_logs_as_json_lines(spark, tables_odd)
     assert_same(landed, tables_odd, lsql.LAND_LOGS_AS_JSON_LINES_SQL)
+
+
+def test_zone_reconciliation_and_inventory(spark, tables_odd):
+    from lakezones.plans import zone, zone_sql
+    assert_same(zone.cleanse_reconciliation(spark, tables_odd), tables_odd,
+                zone_sql.CLEANSE_RECONCILIATION_SQL)
+    assert_same(zone.raw_zone_day_inventory(spark, tables_odd), tables_odd,
+                zone_sql.RAW_ZONE_DAY_INVENTORY_SQL)

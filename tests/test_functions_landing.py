@@ -99,3 +99,20 @@ def test_resend_status(spark):
         "path string, modification_time timestamp, length bigint, sent_at timestamp")
     got = {r["path"].split("/")[-1]: r["status"] for r in landing.files_to_resend(files, ledger).collect()}
     assert got == {"transactions_2.csv": "changed", "transactions_3.csv": "new"}
+
+
+def test_backfill_adds_only_missing_days_and_rerun_adds_nothing(spark):
+    # Made-up transaction messages for the test.
+    msgs = spark.createDataFrame([
+        ("transactions", '{"transaction_id": "a", "date": "2024-01-01 10:00:00"}'),
+        ("transactions", '{"transaction_id": "b", "date": "2024-01-02 10:00:00"}'),
+        ("transactions", '{"transaction_id": "c", "date": "2024-01-02"}'),
+        ("transactions", '{"transaction_id": "d", "date": "2024-02-30 10:00:00"}'),
+        ("ads", '{"start_date": "2024-01-03"}'),
+    ], "topic string, value string")
+    existing = spark.createDataFrame([("2024-01-01",), ("not-a-day",)], "day string")
+    records = landing.transaction_records(msgs)
+    first = landing.missing_day_records(records, existing)
+    assert sorted(r["transaction_id"] for r in first.collect()) == ["b", "c"]
+    after = existing.unionByName(first.select(F.col("day").cast("string").alias("day")))
+    assert landing.missing_day_records(records, after).count() == 0
