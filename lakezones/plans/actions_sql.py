@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the user-action jobs over ``user_actions``."""
+"""Oracle SQL (DuckDB dialect) for the user-action jobs over ``user_actions``."""
 
 NORMALIZED_ACTIONS_CTE = r"""
 normalized AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ad jobs over ``raw_ads``."""
+"""Oracle SQL (DuckDB dialect) for the ad jobs over ``raw_ads``."""
 
 _INT = r"""CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\.0*)?')
          THEN TRY_CAST(split_part(trim({c}), '.', 1) AS BIGINT) END"""

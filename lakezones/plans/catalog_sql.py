@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalogue jobs."""
+"""Oracle SQL (DuckDB dialect) for the catalogue jobs."""
 
 from lakezones.plans.transactions_sql import CLEANSED_TRANSACTIONS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the server log jobs over ``server_log_lines``."""
+"""Oracle SQL (DuckDB dialect) for the server log jobs over ``server_log_lines``."""
 
 # Wrapped and typed records, one per line (before deduplication).
 LOG_RECORDS_CTE = r"""

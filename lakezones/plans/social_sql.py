@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the social-post jobs over ``social_posts``."""
+"""Oracle SQL (DuckDB dialect) for the social-post jobs over ``social_posts``."""
 
 # Posts whose timestamp parses, with their instant and UTC day.
 TIMED_POSTS_CTE = r"""

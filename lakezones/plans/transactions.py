@@ -17,9 +17,9 @@ from lakezones.functions.values import day_text, integer_text, money_text
 from lakezones.operators.aggregate import count_if, exact_sum, ratio
 from lakezones.operators.dedup import keep_first
 from lakezones.operators.ranking import top_k, top_k_per_group
-from lakezones.sinks.zones import write_cleansed
+from lakezones.sinks.zones import append_raw_csv, write_cleansed
 from lakezones.sources.tables import raw_transactions
-from lakezones.sources.zones import read_cleansed
+from lakezones.sources.zones import read_cleansed, read_raw_csv
 from lakezones.session import run_folder
 
 CLEANSED_COLUMNS = TRANSACTION_COLUMNS + ("is_incomplete",)
@@ -191,6 +191,24 @@ def cleanse_transactions_table(spark: SparkSession, tables_dir: str) -> DataFram
     return read_cleansed(spark, path, "transactions")
 
 
+def cleanse_transactions_csv_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleansed transactions written as header CSV partitioned by date
+    (a text format other tools can read) and read back typed."""
+    raw = raw_transactions(spark, tables_dir).select(*TRANSACTION_COLUMNS)
+    path = run_folder(spark, "cleansed") + "/transactions_csv"
+    write_cleansed(clean_transactions(raw), path, fmt="csv")
+    return read_cleansed(spark, path, "transactions", fmt="csv")
+
+
+def cleanse_from_raw_csv_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw transactions as a CSV raw zone (one folder per day), then
+    cleanse what the raw zone holds, read back by declared column names."""
+    zone = run_folder(spark, "raw") + "/transactions"
+    append_raw_csv(raw_transactions(spark, tables_dir).select(*TRANSACTION_COLUMNS, "day"), zone)
+    landed = read_raw_csv(spark, zone, TRANSACTION_COLUMNS)
+    return clean_transactions(landed.select(*TRANSACTION_COLUMNS))
+
+
 def _cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_transactions(raw_transactions(spark, tables_dir).select(*TRANSACTION_COLUMNS))
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the transaction jobs.
+"""Oracle SQL (DuckDB dialect) for the transaction jobs.
 
 Each constant states, independently of the Spark code, what one job returns
 over the raw ``raw_transactions`` table.  Tests run them in DuckDB and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the whole-zone jobs."""
+"""Oracle SQL (DuckDB dialect) for the whole-zone jobs."""
 
 from lakezones.plans.ads_sql import CLEANSED_ADS_CTE
 from lakezones.plans.server_logs_sql import CLEANSED_LOGS_CTE

@@ -16,6 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Spark's CSV writer trims edge spaces by default; text must round trip as is.
+_CSV_WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def _balanced(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
@@ -24,7 +33,7 @@ def write_cleansed(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the cleansed table at ``path``, partitioned by ``date``."""
     writer = _balanced(df, "date").write.mode("overwrite").partitionBy("date")
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        writer.options(**_CSV_WRITE_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -35,7 +44,7 @@ def append_raw_csv(df: DataFrame, path: str) -> None:
     Quotes inside values are doubled, so commas, quotes and accents round
     trip exactly when read back with the same options."""
     (_balanced(df, "day").write.mode("append").partitionBy("day")
-        .option("header", True).option("escape", '"').csv(path))
+        .options(**_CSV_WRITE_OPTIONS).csv(path))
 
 
 def append_json_lines(df: DataFrame, path: str, partition: str = "day") -> None:

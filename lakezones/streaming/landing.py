@@ -19,6 +19,13 @@ from pyspark.sql.types import (BinaryType, LongType, StringType, StructField,
 from lakezones.plans.landing import LANDING_ROOT, MESSAGE_COLUMNS, ingest_landing
 from lakezones.session import run_folder
 
+BINARY_FILE_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("modificationTime", TimestampType()),
+    StructField("length", LongType()),
+    StructField("content", BinaryType()),
+])
+
 LISTING_SCHEMA = StructType([
     StructField("path", StringType()),
     StructField("modification_time", TimestampType()),
@@ -31,12 +38,12 @@ def stream_landing_folder(spark: SparkSession, folder: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Files of a landing folder (any depth, .csv/.json/.txt) as a stream of
     listing rows."""
-    reader = (spark.readStream.format("binaryFile")
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.{csv,json,txt}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
 def stream_listing_table(spark: SparkSession, folder: str, glob: str = "*.parquet",

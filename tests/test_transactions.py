@@ -39,3 +39,23 @@ def test_march_reads_only_march_partitions(spark, tables_mid):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
     assert_same(df, tables_mid, sql.TRANSACTIONS_IN_MARCH_SQL)
+
+
+def test_csv_zones_round_trip(spark, tables_odd):
+    assert_same(tx.cleanse_transactions_csv_table(spark, tables_odd), tables_odd,
+                sql.CLEANSE_TRANSACTIONS_SQL)
+    assert_same(tx.cleanse_from_raw_csv_zone(spark, tables_odd), tables_odd,
+                sql.CLEANSE_TRANSACTIONS_SQL)
+
+
+def test_raw_csv_zone_rejects_reordered_header(spark, tmp_path):
+    import pytest
+    from lakezones.datasets import TRANSACTION_COLUMNS
+    from lakezones.sources.zones import read_raw_csv
+    day = tmp_path / "day=2024-01-01"
+    day.mkdir()
+    # A made-up raw-zone file whose header lists the columns in another order.
+    header = ",".join(reversed(TRANSACTION_COLUMNS))
+    (day / "part-0.csv").write_text(header + "\n" + ",".join(["x"] * len(TRANSACTION_COLUMNS)) + "\n")
+    with pytest.raises(Exception):
+        read_raw_csv(spark, str(tmp_path), TRANSACTION_COLUMNS).collect()
