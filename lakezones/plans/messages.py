@@ -24,6 +24,18 @@ _CORRUPT = "_corrupt_record"
 _BARE_NAN = '"NaN"'
 
 
+def encode_messages(records: DataFrame, topic: str) -> DataFrame:
+    """One ``(topic, value)`` message per row: the row as a JSON object with
+    every key present (NULL as JSON null) and no message key."""
+    value = F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"})
+    return records.select(F.lit(topic).alias("topic"), value.alias("value"))
+
+
+def demux_by_topic(messages: DataFrame, topics: tuple[str, ...] = LANDED_TOPICS) -> dict[str, DataFrame]:
+    """The messages of each known topic; messages of other topics are ignored."""
+    return {t: messages.filter(F.col("topic") == t) for t in topics}
+
+
 def _payload_schema() -> str:
     names = sorted({c for cols in TOPIC_FIELDS.values() for c in cols})
     return ", ".join(f"`{c}` string" for c in names) + f", {_CORRUPT} string"

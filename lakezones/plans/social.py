@@ -103,10 +103,13 @@ def mention_graph_components(posts: DataFrame) -> DataFrame:
 
 
 def mention_influence_rank(posts: DataFrame) -> DataFrame:
+    """PageRank over the mention graph; nodes are every non-NULL author and
+    every non-NULL mentioned user, edges the distinct author-to-mentioned pairs."""
     edges = mention_edges(posts)
-    nodes = (distinct_posts(posts).select(F.col("user_id").alias("node"))
+    unique = distinct_posts(posts)
+    nodes = (unique.select(F.col("user_id").alias("node"))
+             .unionByName(unique.select(F.explode("mentions").alias("node")))
              .filter(F.col("node").isNotNull())
-             .unionByName(edges.select(F.col("dst").alias("node")))
              .distinct())
     return pagerank(nodes, edges).select(F.col("node").alias("user_id"), "score")
 

@@ -135,3 +135,20 @@ def test_segments_and_recommendations(spark, tables_small):
     for r in recs:
         per_user.setdefault(r["user_id"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per_user.values())
+
+
+def test_influence_rank_matches_power_iteration_on_posts(spark, tables_odd):
+    posts = social_posts(spark, tables_odd).dropDuplicates(["post_id"]).collect()
+    nodes, edges = set(), set()
+    for p in posts:
+        if p["user_id"] is not None:
+            nodes.add(p["user_id"])
+        for m in p["mentions"] or []:
+            if m is not None:
+                nodes.add(m)
+                if p["user_id"] is not None and m != p["user_id"]:
+                    edges.add((p["user_id"], m))
+    want = _pagerank_brute_force(nodes, sorted(edges))
+    got = {r["user_id"]: r["score"] for r in social.mention_influence_rank_report(spark, tables_odd).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], abs_tol=1e-8) for k in want)
