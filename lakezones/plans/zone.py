@@ -15,6 +15,7 @@ from lakezones.plans import ads, server_logs, transactions
 from lakezones.session import run_folder
 from lakezones.sinks.zones import write_cleansed
 from lakezones.sources.tables import raw_ads, raw_transactions, server_log_lines
+from lakezones.sources.zones import read_cleansed
 
 STATUS_SCHEMA = StructType([
     StructField("dataset", StringType(), False),
@@ -117,11 +118,8 @@ def report_to_json(report: DataFrame, order: list[F.Column]) -> DataFrame:
                   {"ignoreNullFields": "false"}).alias("body"))
 
 
-def reports_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three served reports as ordered JSON arrays."""
-    top = transactions.top_products_report(spark, tables_dir)
-    perf = ads.ads_performance_report(spark, tables_dir)
-    slow = server_logs.logs_summary_report(spark, tables_dir)
+def report_bodies(top: DataFrame, perf: DataFrame, slow: DataFrame) -> DataFrame:
+    """One row per served report: its name and its rows as a JSON array."""
     bodies = [
         ("top-products", report_to_json(top, [F.desc("count"), F.col("product_id").asc_nulls_last()])),
         ("ads-performance", report_to_json(perf, [F.col("avg_ctr").desc_nulls_last(), F.asc("ad_name")])),
@@ -135,6 +133,37 @@ def reports_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def reports_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three served reports as ordered JSON arrays."""
+    return report_bodies(transactions.top_products_report(spark, tables_dir),
+                         ads.ads_performance_report(spark, tables_dir),
+                         server_logs.logs_summary_report(spark, tables_dir))
+
+
+def serve_reports(spark: SparkSession, cleansed_root: str, fmt: str = "parquet") -> DataFrame:
+    """The three reports computed from the stored cleansed zone, as a report
+    server answers them: each is a scan of one cleansed table, a partial
+    aggregate and a top-k."""
+    tx = read_cleansed(spark, f"{cleansed_root}/transactions", "transactions", fmt)
+    ad = read_cleansed(spark, f"{cleansed_root}/ads", "ads", fmt)
+    logs = read_cleansed(spark, f"{cleansed_root}/logs", "logs", fmt)
+    return report_bodies(transactions.top_products(tx), ads.ads_performance(ad),
+                         server_logs.logs_summary(logs))
+
+
+def serve_reports_from_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleanse the three datasets into a fresh cleansed zone of this run, then
+    serve the reports from the stored tables."""
+    root = run_folder(spark, "cleansed")
+    inputs = {
+        "transactions": lambda: raw_transactions(spark, tables_dir),
+        "ads": lambda: raw_ads(spark, tables_dir),
+        "logs": lambda: server_log_lines(spark, tables_dir),
+    }
+    cleanse_zone(inputs, root)
+    return serve_reports(spark, root)
+
+
 def raw_zone_day_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per raw-zone day folder of transactions and ads, and whether the
     folder name is a valid day."""

@@ -83,3 +83,11 @@ def test_cleanse_zone_run_counts_match_the_cleanses(spark, tables_small):
         "ads": ("ok", ads._cleansed(spark, tables_small).count()),
         "logs": ("ok", server_logs._cleansed(spark, tables_small).count()),
     }
+
+
+def test_served_reports_equal_reports_from_raw(spark, tables_odd):
+    served = {r["report"]: json.loads(r["body"]) for r in zone.serve_reports_from_zone(spark, tables_odd).collect()}
+    direct = {r["report"]: json.loads(r["body"]) for r in zone.reports_as_json(spark, tables_odd).collect()}
+    assert served == direct
+    assert [len(v) for v in direct.values()] == [10, 10, 10]
+    assert direct["top-products"][0].keys() == {"product_id", "count"}
