@@ -4,6 +4,7 @@ the raw-zone inventory."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,31 +32,41 @@ CLEANSERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def cleanse_dataset(dataset: str, load: Callable[[], DataFrame], cleansed_root: str,
+                    cleanser: Callable[[DataFrame], DataFrame] | None,
+                    fmt: str = "parquet") -> tuple[str, str, int | None]:
+    """Cleanse one dataset into ``<cleansed_root>/<dataset>``: ``skipped``
+    when its input is empty (the old table stays), ``failed`` when reading or
+    cleansing raises, else ``ok`` with the number of rows written.  The row
+    count comes from an ``observe`` on the written rows, so no extra pass
+    over the data is needed to count them."""
+    try:
+        if cleanser is None:
+            raise KeyError(f"no cleanser for {dataset}")
+        raw = load()
+        if raw.isEmpty():
+            return dataset, "skipped", None
+        observation = Observation(f"cleanse_{dataset}")
+        cleansed = cleanser(raw).observe(observation, F.count(F.lit(1)).alias("rows"))
+        write_cleansed(cleansed, f"{cleansed_root}/{dataset}", fmt)
+        return dataset, "ok", int(observation.get["rows"])
+    except Exception:
+        return dataset, "failed", None
+
+
 def cleanse_zone(inputs: dict[str, Callable[[], DataFrame]], cleansed_root: str,
                  cleansers: dict[str, Callable[[DataFrame], DataFrame]] = CLEANSERS,
                  fmt: str = "parquet") -> list[tuple[str, str, int | None]]:
-    """Cleanse each dataset into ``<cleansed_root>/<dataset>``.
-
-    A dataset whose input is empty is ``skipped`` and its old table stays; a
-    dataset whose read or cleanse raises is ``failed`` and the others go on.
-    Row counts come from an ``observe`` on the written rows, so no extra
-    pass over the data is needed to count them.
-    """
-    results: list[tuple[str, str, int | None]] = []
-    for dataset, load in inputs.items():
-        try:
-            raw = load()
-            if raw.isEmpty():
-                results.append((dataset, "skipped", None))
-                continue
-            observation = Observation(f"cleanse_{dataset}")
-            cleansed = cleansers[dataset](raw).observe(
-                observation, F.count(F.lit(1)).alias("rows"))
-            write_cleansed(cleansed, f"{cleansed_root}/{dataset}", fmt)
-            results.append((dataset, "ok", int(observation.get["rows"])))
-        except Exception:
-            results.append((dataset, "failed", None))
-    return results
+    """Cleanse every dataset; one failure does not stop the others.
+
+    The datasets are independent, so their Spark jobs are submitted from
+    separate driver threads and share the cluster at the same time instead
+    of running one after another."""
+    with ThreadPoolExecutor(max_workers=max(1, len(inputs))) as pool:
+        futures = [pool.submit(cleanse_dataset, dataset, load, cleansed_root,
+                               cleansers.get(dataset), fmt)
+                   for dataset, load in inputs.items()]
+        return [f.result() for f in futures]
 
 
 def cleanse_zone_run(spark: SparkSession, tables_dir: str) -> DataFrame:
