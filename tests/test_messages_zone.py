@@ -3,6 +3,7 @@
 import datetime
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakezones.plans import messages, zone
@@ -91,3 +92,27 @@ def test_served_reports_equal_reports_from_raw(spark, tables_odd):
     assert served == direct
     assert [len(v) for v in direct.values()] == [10, 10, 10]
     assert direct["top-products"][0].keys() == {"product_id", "count"}
+
+
+def _message_cases():
+    from lakezones.plans import messages_sql as msql
+    from lakezones.streaming import cleanse as stream_cleanse
+    from lakezones.streaming import topics as stream_topics
+    return [
+        ("land", stream_topics.land_raw_zone, msql.LAND_RAW_ZONE_SQL, False),
+        ("quarantine", messages.quarantine_bad_messages, msql.QUARANTINE_BAD_MESSAGES_SQL, False),
+        ("late", messages.late_message_report, msql.LATE_MESSAGE_REPORT_SQL, False),
+        ("stream_dedup", stream_cleanse.stream_dedup_transactions, msql.STREAM_DEDUP_TRANSACTIONS_SQL, False),
+        ("stream_top", stream_cleanse.stream_top_products, msql.STREAM_TOP_PRODUCTS_SQL, True),
+        ("stream_logs", stream_cleanse.stream_logs_summary, msql.STREAM_LOGS_SUMMARY_SQL, False),
+    ]
+
+
+
+
+
+@pytest.mark.parametrize("case", range(6))
+def test_message_jobs_match_sql(spark, tables_odd, case):
+    from oracle import assert_same
+    name, job, query, ordered = _message_cases()[case]
+    assert_same(job(spark, tables_odd), tables_odd, query, ordered=ordered)
