@@ -45,3 +45,8 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR "at" - prev > INTERVAL 30 MINUTES
 SELECT user_id, min("at") AS session_start, max("at") AS session_end, count(*) AS actions,
        coalesce(bool_or(action = 'purchase'), false) AS purchased
 FROM s GROUP BY user_id, session_no"""
+
+HOURLY_ACTIONS_STREAM_SQL = "WITH " + NORMALIZED_ACTIONS_CTE + """
+SELECT date_trunc('hour', "at") AS window_start, action, count(*) AS actions,
+       count(DISTINCT user_id) AS users
+FROM normalized WHERE action IS NOT NULL AND "at" IS NOT NULL GROUP BY 1, 2"""

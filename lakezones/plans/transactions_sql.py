@@ -114,3 +114,7 @@ p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS b
       GROUP BY 1, 2 HAVING count(*) >= 5)
 SELECT product_a, product_b, baskets, baskets::DOUBLE / s.n AS confidence
 FROM p JOIN s ON s.product_id = p.product_a"""
+
+HEAVY_HITTER_PRODUCTS_SQL = "WITH " + CLEANSED_TRANSACTIONS_CTE + r""",
+c AS (SELECT product_id, count(*) AS estimate FROM tx WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT product_id, estimate FROM c WHERE estimate >= 0.01 * (SELECT sum(estimate) FROM c)"""

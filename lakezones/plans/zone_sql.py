@@ -24,3 +24,9 @@ SELECT dataset, day, count(*) AS "rows",
        coalesce(regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(day AS DATE) IS NOT NULL,
                 false) AS valid_day
 FROM d GROUP BY dataset, day"""
+
+CLEANSE_ZONE_RUN_SQL = (
+    "WITH " + CLEANSED_TRANSACTIONS_CTE + ",\n" + CLEANSED_ADS_CTE + ",\n" + CLEANSED_LOGS_CTE + """
+SELECT 'transactions' AS dataset, 'ok' AS status, (SELECT count(*) FROM tx) AS "rows"
+UNION ALL SELECT 'ads', 'ok', (SELECT count(*) FROM ads)
+UNION ALL SELECT 'logs', 'ok', (SELECT count(*) FROM logs)""")
