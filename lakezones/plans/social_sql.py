@@ -42,3 +42,18 @@ m AS (SELECT user_id AS author, unnest(mentions) AS mentioned FROM posts)
 SELECT mentioned AS user_id, count(*) AS mentions, count(DISTINCT author) AS mentioners
 FROM m WHERE mentioned IS NOT NULL
 GROUP BY mentioned ORDER BY mentions DESC, user_id ASC LIMIT 20"""
+
+# Connected components by reachability: every user reaches itself and the
+# neighbours of users it reaches; its component is the smallest reachable id.
+MENTION_GRAPH_COMPONENTS_SQL = """
+WITH RECURSIVE posts AS (SELECT DISTINCT post_id, user_id, mentions FROM social_posts),
+directed AS (SELECT DISTINCT user_id AS a, m AS b
+             FROM (SELECT user_id, unnest(mentions) AS m FROM posts)
+             WHERE user_id IS NOT NULL AND m IS NOT NULL AND user_id <> m),
+e AS (SELECT a, b FROM directed UNION SELECT b, a FROM directed),
+reach(a, b) AS (
+  SELECT DISTINCT a, a FROM e
+  UNION
+  SELECT r.a, e.b FROM reach r JOIN e ON r.b = e.a
+)
+SELECT a AS user_id, min(b) AS component FROM reach GROUP BY a"""

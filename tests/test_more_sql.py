@@ -18,3 +18,9 @@ CASES = [
 def test_matches_sql(spark, tables_mid, tables_odd, name, job, query, which):
     tables = tables_mid if which == "mid" else tables_odd
     assert_same(job(spark, tables), tables, query)
+
+
+def test_components_match_sql(spark, tables_odd):
+    from lakezones.plans import social, social_sql
+    assert_same(social.mention_graph_components_report(spark, tables_odd), tables_odd,
+                social_sql.MENTION_GRAPH_COMPONENTS_SQL)
