@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from lakezones.plans import transactions as tx
 from lakezones.plans import transactions_sql as sql
-from lakezones.plans import upsert, messages, landing
+from lakezones.plans import messages, upsert
 from lakezones.plans import server_logs
 from lakezones.sources.tables import topic_messages
 from lakezones.streaming import cleanse as stream_cleanse
