@@ -116,3 +116,9 @@ def test_backfill_adds_only_missing_days_and_rerun_adds_nothing(spark):
     assert sorted(r["transaction_id"] for r in first.collect()) == ["b", "c"]
     after = existing.unionByName(first.select(F.col("day").cast("string").alias("day")))
     assert landing.missing_day_records(records, after).count() == 0
+
+
+def test_csv_quoted_empty_and_byte_order_mark(spark):
+    files = _files(spark, [(ROOT + "d/transactions_2.csv", '﻿transaction_id,user_id\n"t9",""\n')])
+    values = [json.loads(r["value"]) for r in landing.ingest_landing(files).collect()]
+    assert values == [{"transaction_id": "t9", "user_id": None}]
