@@ -122,3 +122,9 @@ def test_csv_quoted_empty_and_byte_order_mark(spark):
     files = _files(spark, [(ROOT + "d/transactions_2.csv", '﻿transaction_id,user_id\n"t9",""\n')])
     values = [json.loads(r["value"]) for r in landing.ingest_landing(files).collect()]
     assert values == [{"transaction_id": "t9", "user_id": None}]
+
+
+def test_csv_value_spanning_lines(spark):
+    files = _files(spark, [(ROOT + "d/ads_9.csv", 'ad_id,ad_name\r\na1,"Soldes\r\nd\'été, ""-50%"""\r\n\r\na2,\r\n')])
+    values = [json.loads(r["value"]) for r in landing.ingest_landing(files).orderBy("record_no").collect()]
+    assert values == [{"ad_id": "a1", "ad_name": 'Soldes\r\nd\'été, "-50%"'}, {"ad_id": "a2", "ad_name": None}]
