@@ -27,38 +27,46 @@ def _same_id(left: DataFrame, right: DataFrame):
     return left["transaction_id"].eqNullSafe(right["transaction_id"])
 
 
-def merge_batch(existing: DataFrame, batch_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of the affected dates after the merge, affected dates).
-
-    NULL ids form one group, so ids are matched null-safely."""
-    new_rows = dated_transactions(batch_raw.select(*TRANSACTION_COLUMNS)).select(*CLEANSED_COLUMNS)
-    ids = new_rows.select("transaction_id").distinct()
-    touched = existing.join(ids, _same_id(existing, ids), "left_semi")
-    survivors = dedup_transactions(touched.unionByName(new_rows)).select(*CLEANSED_COLUMNS)
-    affected = touched.select("date").unionByName(survivors.select("date")).distinct()
-    untouched = (existing.join(affected, "date", "left_semi")
-                         .join(ids, _same_id(existing, ids), "left_anti"))
-    return untouched.unionByName(survivors).select(*CLEANSED_COLUMNS), affected
+def _stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a staging folder of this run and read it back."""
+    path = run_folder(df.sparkSession, "staging") + "/" + name
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def upsert_cleansed_transactions(spark: SparkSession, table: str, batch_raw: DataFrame) -> DataFrame:
     """Upsert ``batch_raw`` into the cleansed table at ``table`` in place.
 
-    Dates left without any row are removed from the table, as a rebuild
-    would not have them.  Returns the affected dates."""
+    1. The batch is typed, filled and dated; its ids (NULL ids form one
+       group, so ids match null-safely) select the stored rows they touch.
+    2. The survivor rule runs over the touched rows plus the batch.
+    3. The affected dates (those of touched rows and of survivors, a set
+       bounded by the calendar) are collected, so the stored rows to keep are
+       read from those date partitions only, by partition pruning.
+    4. The affected partitions are rewritten with dynamic partition
+       overwrite; dates left without any row are removed, as a rebuild
+       would not have them.
+
+    Touched rows and survivors are the size of the batch and are staged once,
+    so no step scans the table twice.  Returns the affected dates."""
     existing = read_cleansed(spark, table, "transactions")
-    merged, affected = merge_batch(existing, batch_raw)
-    staged_path = run_folder(spark, "staging") + "/merged"
-    # Stage the merged partitions first: the write below replaces files the
-    # merge reads from.
-    merged.write.parquet(staged_path)
-    staged = spark.read.schema(existing.schema).parquet(staged_path)
-    affected_dates = {r["date"] for r in affected.collect()}
-    kept_dates = {r["date"] for r in staged.select("date").distinct().collect()}
-    (staged.hint("rebalance", "date").write.mode("overwrite")
+    new_rows = dated_transactions(batch_raw.select(*TRANSACTION_COLUMNS)).select(*CLEANSED_COLUMNS)
+    ids = _stage(new_rows.select("transaction_id").distinct(), "ids")
+    touched = _stage(existing.join(ids, _same_id(existing, ids), "left_semi"), "touched")
+    survivors = _stage(dedup_transactions(touched.unionByName(new_rows)).select(*CLEANSED_COLUMNS),
+                       "survivors")
+    affected = sorted({r["date"] for r in touched.select("date").unionByName(survivors.select("date"))
+                       .distinct().collect()})
+    kept = (existing.filter(F.col("date").isin(affected))
+                    .join(ids, _same_id(existing, ids), "left_anti"))
+    # Stage the merged partitions first: the write below replaces files they
+    # are read from.
+    merged = _stage(kept.unionByName(survivors).select(*CLEANSED_COLUMNS), "merged")
+    kept_dates = {r["date"] for r in merged.select("date").distinct().collect()}
+    (merged.hint("rebalance", "date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
-    _drop_empty_partitions(spark, table, sorted(affected_dates - kept_dates))
-    return spark.createDataFrame([(d,) for d in sorted(affected_dates)], "date date")
+    _drop_empty_partitions(spark, table, [d for d in affected if d not in kept_dates])
+    return spark.createDataFrame([(d,) for d in affected], "date date")
 
 
 def _drop_empty_partitions(spark: SparkSession, table: str, dates: list) -> None:

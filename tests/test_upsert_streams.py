@@ -43,3 +43,23 @@ def test_stream_logs_summary_equals_batch(spark, tables_odd):
     batch = stream_cleanse.user_latency(server_logs.reduce_log_records(rows)
                                         .select("date", "response_time", "user_id").distinct())
     assert normalized(spark_rows(streamed)) == normalized(spark_rows(batch))
+
+
+def test_upsert_removes_a_date_left_empty(spark):
+    import os
+    from lakezones.datasets import TRANSACTION_COLUMNS
+    from lakezones.session import run_folder
+    from lakezones.sinks.zones import write_cleansed
+    from lakezones.sources.zones import read_cleansed
+    schema = ", ".join(f"{c} string" for c in TRANSACTION_COLUMNS)
+    old = spark.createDataFrame([("t1", "1", None, "2024-01-01", "1", "1", "Cash"),
+                                 ("t2", "1", "2", "2024-01-02", "1", "1", "Cash")], schema)
+    new = spark.createDataFrame([("t1", "1", "3", "2024-01-03", "1", "1", "Cash")], schema)
+    table = run_folder(spark, "test-upsert") + "/transactions"
+    write_cleansed(tx.clean_transactions(old), table)
+    affected = [r["date"].isoformat() for r in upsert.upsert_cleansed_transactions(spark, table, new).collect()]
+    assert affected == ["2024-01-01", "2024-01-03"]
+    got = normalized(spark_rows(read_cleansed(spark, table, "transactions")))
+    want = normalized(spark_rows(tx.clean_transactions(old.unionByName(new))))
+    assert got == want
+    assert not os.path.exists(table.replace("file:", "") + "/date=2024-01-01")
