@@ -8,7 +8,7 @@ sum does not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,3 +36,13 @@ def count_if(condition: Column) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as double, NULL when the denominator is 0."""
     return numerator.cast("double") / F.nullif(denominator, F.lit(0)).cast("double")
+
+
+def count_by(df: DataFrame, key: str, name: str = "count") -> DataFrame:
+    """Rows per key (NULL is a group), partially aggregated before the shuffle."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
+def avg_by(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Exact mean of ``value`` per key; a key whose values are all NULL is NULL."""
+    return df.groupBy(key).agg(exact_mean(value).alias(name))

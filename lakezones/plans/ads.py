@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakezones.datasets import AD_COLUMNS
 from lakezones.functions.values import day_text, double_text, integer_text, money_text
-from lakezones.operators.aggregate import exact_mean, ratio
+from lakezones.operators.aggregate import avg_by, exact_mean, ratio
 from lakezones.operators.dedup import keep_first
 from lakezones.operators.ranking import top_k
 from lakezones.session import run_folder
@@ -89,7 +89,7 @@ def clean_ads(raw: DataFrame) -> DataFrame:
 
 def ads_performance(ads: DataFrame, k: int = 10) -> DataFrame:
     """Ad names with the highest mean stored ctr (filled zeros count)."""
-    means = ads.groupBy("ad_name").agg(exact_mean("ctr").alias("avg_ctr"))
+    means = avg_by(ads, "ad_name", "ctr", "avg_ctr")
     return top_k(means, [F.col("avg_ctr").desc_nulls_last(), F.asc("ad_name")], k)
 
 

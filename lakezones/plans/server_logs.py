@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakezones.functions import logs as L
 from lakezones.functions.values import valid_day
-from lakezones.operators.aggregate import count_if, exact_mean, ratio
+from lakezones.operators.aggregate import avg_by, count_if, exact_mean, ratio
 from lakezones.operators.ranking import top_k, top_k_per_group
 from lakezones.session import run_folder
 from lakezones.sinks.zones import append_json_lines, append_table, write_cleansed
@@ -60,7 +60,7 @@ def stamped_requests(lines: DataFrame) -> DataFrame:
 
 def logs_summary(logs: DataFrame, k: int = 10) -> DataFrame:
     """Users with the slowest mean latency; a user without any is NULL, last."""
-    means = logs.groupBy("user_id").agg(exact_mean("response_time").alias("avg_response_time"))
+    means = avg_by(logs, "user_id", "response_time", "avg_response_time")
     order = [F.col("avg_response_time").desc_nulls_last(), F.col("user_id").asc_nulls_last()]
     return top_k(means, order, k)
 

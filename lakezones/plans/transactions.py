@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakezones.datasets import TRANSACTION_COLUMNS
 from lakezones.functions.values import day_text, integer_text, money_text
-from lakezones.operators.aggregate import count_if, exact_sum, ratio
+from lakezones.operators.aggregate import count_by, count_if, exact_sum, ratio
 from lakezones.operators.dedup import keep_first
 from lakezones.operators.ranking import top_k, top_k_per_group
 from lakezones.sinks.zones import append_raw_csv, write_cleansed
@@ -78,7 +78,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 
 def top_products(tx: DataFrame, k: int = 10) -> DataFrame:
     """Products with the most transactions (NULL product is a group)."""
-    counts = tx.groupBy("product_id").count()
+    counts = count_by(tx, "product_id")
     return top_k(counts, [F.desc("count"), F.col("product_id").asc_nulls_last()], k)
 
 
