@@ -15,11 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.datasets import TRANSACTION_COLUMNS
-from lakezones.plans.transactions import (CLEANSED_COLUMNS, clean_transactions,
-                                          dated_transactions, dedup_transactions)
+from lakezones.plans.transactions import CLEANSED_COLUMNS, dated_transactions, dedup_transactions
 from lakezones.session import run_folder
-from lakezones.sinks.zones import write_cleansed
-from lakezones.sources.tables import raw_transactions
 from lakezones.sources.zones import read_cleansed
 
 
@@ -77,21 +74,3 @@ def _drop_empty_partitions(spark: SparkSession, table: str, dates: list) -> None
     for day in dates:
         folder = jvm.org.apache.hadoop.fs.Path(f"{table}/date={day.isoformat()}")
         folder.getFileSystem(conf).delete(folder, True)
-
-
-# --- job over a tables folder ----------------------------------------------------
-
-SPLIT_DAY = "2024-06-01"
-
-
-def upsert_new_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the cleansed table from raw days before June 2024 in a fresh
-    folder of this run, upsert the raw rows of June onwards into it, and
-    return the merged table."""
-    raw = raw_transactions(spark, tables_dir)
-    old = raw.filter(F.col("day") < SPLIT_DAY)
-    new = raw.filter(F.col("day") >= SPLIT_DAY)
-    table = run_folder(spark, "cleansed") + "/transactions"
-    write_cleansed(clean_transactions(old.select(*TRANSACTION_COLUMNS)), table)
-    upsert_cleansed_transactions(spark, table, new)
-    return read_cleansed(spark, table, "transactions")
