@@ -61,13 +61,6 @@ def utc_text(ts: Column | str) -> Column:
     return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour holding an instant (zone-free arithmetic)."""
-    micros = F.unix_micros(_col(ts))
-    hour = F.lit(3_600_000_000)
-    return F.timestamp_micros(F.floor(micros / hour) * hour)
-
-
 def month_start(day: Column | str) -> Column:
     """First day of the month of a date."""
     return F.trunc(_col(day), "month")

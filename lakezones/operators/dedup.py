@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 _RANK = "__lakezones_rank"
 
 
-def ascending_nulls_last(columns: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in columns]
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys`` (NULL keys form one group): the first by ``order``."""
     window = Window.partitionBy(*keys).orderBy(*order)

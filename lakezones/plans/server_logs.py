@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakezones.functions import logs as L
 from lakezones.functions.values import valid_day
 from lakezones.operators.aggregate import avg_by, count_if, exact_mean, ratio
+from lakezones.operators.dedup import distinct_rows
 from lakezones.operators.ranking import top_k, top_k_per_group
 from lakezones.session import run_folder
 from lakezones.sinks.zones import append_json_lines, append_table, write_cleansed
@@ -43,7 +44,7 @@ def reduce_log_records(wrapped: DataFrame) -> DataFrame:
 
 def clean_logs(wrapped: DataFrame) -> DataFrame:
     """The cleansed logs table: distinct (date, response_time, user_id)."""
-    return reduce_log_records(wrapped).select("date", "response_time", "user_id").distinct()
+    return distinct_rows(reduce_log_records(wrapped).select("date", "response_time", "user_id"))
 
 
 def stamped_requests(lines: DataFrame) -> DataFrame:

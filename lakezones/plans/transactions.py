@@ -253,8 +253,11 @@ def product_copurchase_pairs_report(spark: SparkSession, tables_dir: str) -> Dat
     return product_copurchase_pairs(_cleansed(spark, tables_dir))
 
 
-def transactions_in_march(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleanse into a date-partitioned table, then read March 2024 only; the
-    scan lists just the partitions of that month."""
+def transactions_in_date_range(spark: SparkSession, tables_dir: str,
+                               first_day: str = "2024-03-01",
+                               last_day: str = "2024-03-31") -> DataFrame:
+    """Cleanse into a date-partitioned table, then read the days from
+    ``first_day`` to ``last_day`` only (March 2024 by default); the scan lists
+    just the partitions of those days."""
     stored = cleanse_transactions_table(spark, tables_dir)
-    return transactions_between(stored, "2024-03-01", "2024-03-31")
+    return transactions_between(stored, first_day, last_day)

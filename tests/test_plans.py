@@ -44,6 +44,6 @@ def test_log_report_scans_only_the_line_column(spark, tables_small):
 
 
 def test_date_filter_reaches_partition_pruning(spark, tables_small):
-    df = transactions.transactions_in_march(spark, tables_small)
+    df = transactions.transactions_in_date_range(spark, tables_small)
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(date" in plan

@@ -35,7 +35,7 @@ def test_cleansed_table_round_trip(spark, tables_mid):
 
 
 def test_march_reads_only_march_partitions(spark, tables_mid):
-    df = tx.transactions_in_march(spark, tables_mid)
+    df = tx.transactions_in_date_range(spark, tables_mid)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
     assert_same(df, tables_mid, sql.TRANSACTIONS_IN_MARCH_SQL)
