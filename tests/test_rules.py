@@ -71,3 +71,12 @@ def test_top_products_tie_at_the_cut_off(spark):
     top = [tuple(r) for r in transactions.top_products(
         transactions.clean_transactions(_tx(spark, rows)), 10).collect()]
     assert top == [(12, 3)] + [(p, 2) for p in range(1, 10)]
+
+
+def test_job_registry_and_runner(spark, tables_small, tmp_path):
+    from lakezones.__main__ import main
+    from lakezones.jobs import JOBS
+    assert "top_products" in JOBS and len(JOBS) >= 60
+    out = str(tmp_path / "top")
+    assert main(["top_products", tables_small, "--output", out, "--format", "json"]) == 0
+    assert spark.read.json(out).count() == 10
