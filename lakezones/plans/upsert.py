@@ -41,8 +41,8 @@ def upsert_cleansed_transactions(spark: SparkSession, table: str, batch_raw: Dat
        bounded by the calendar) are collected, so the stored rows to keep are
        read from those date partitions only, by partition pruning.
     4. The affected partitions are rewritten with dynamic partition
-       overwrite; dates left without any row are removed, as a rebuild
-       would not have them.
+       overwrite; a date left without any row is overwritten with zero rows,
+       so it contributes nothing, as in a rebuild.
 
     Touched rows and survivors are the size of the batch and are staged once,
     so no step scans the table twice.  Returns the affected dates."""
@@ -62,15 +62,14 @@ def upsert_cleansed_transactions(spark: SparkSession, table: str, batch_raw: Dat
     kept_dates = {r["date"] for r in merged.select("date").distinct().collect()}
     (merged.hint("rebalance", "date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
-    _drop_empty_partitions(spark, table, [d for d in affected if d not in kept_dates])
+    _empty_partitions(merged, table, [d for d in affected if d not in kept_dates])
     return spark.createDataFrame([(d,) for d in affected], "date date")
 
 
-def _drop_empty_partitions(spark: SparkSession, table: str, dates: list) -> None:
-    if not dates:
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+def _empty_partitions(rows: DataFrame, table: str, dates: list) -> None:
+    """Overwrite each given date partition with zero rows (dynamic partition
+    overwrite cannot, since it only replaces partitions that receive rows).
+    The number of such dates is bounded by the batch's dates."""
+    empty = rows.drop("date").limit(0)
     for day in dates:
-        folder = jvm.org.apache.hadoop.fs.Path(f"{table}/date={day.isoformat()}")
-        folder.getFileSystem(conf).delete(folder, True)
+        empty.write.mode("overwrite").parquet(f"{table}/date={day.isoformat()}")

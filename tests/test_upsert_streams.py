@@ -40,7 +40,6 @@ def test_stream_logs_summary_equals_batch(spark, tables_odd):
 
 
 def test_upsert_removes_a_date_left_empty(spark):
-    import os
     from lakezones.datasets import TRANSACTION_COLUMNS
     from lakezones.session import run_folder
     from lakezones.sinks.zones import write_cleansed
@@ -56,4 +55,5 @@ def test_upsert_removes_a_date_left_empty(spark):
     got = normalized(spark_rows(read_cleansed(spark, table, "transactions")))
     want = normalized(spark_rows(tx.clean_transactions(old.unionByName(new))))
     assert got == want
-    assert not os.path.exists(table.replace("file:", "") + "/date=2024-01-01")
+    emptied = read_cleansed(spark, table, "transactions").filter("date = DATE'2024-01-01'")
+    assert emptied.count() == 0
