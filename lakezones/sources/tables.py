@@ -5,11 +5,12 @@ Readers select columns by name, so Catalyst prunes the scan to what a job
 uses and pushes its filters into the Parquet reader.
 
 A large table arrives as many files and row groups, and its scan already
-runs as many tasks as the cluster has cores.  A small table written as one
-row group would be parsed by a single task, so such a scan is spread
-round-robin over the session's default parallelism; the check only plans
-the scan (no job runs) and never adds a shuffle to a table that is already
-split.
+runs as many tasks as the cluster has cores.  A small raw-text table written
+as one row group would be parsed (regular expressions, numeric and date
+parsing) by a single task, so such a scan is spread round-robin over the
+session's default parallelism; the check only plans the scan (no job runs)
+and never adds a shuffle to a table that is already split.  Tables read
+without heavy parsing are not spread.
 """
 
 from __future__ import annotations
@@ -30,9 +31,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table of a tables folder."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               parsed: bool = True) -> DataFrame:
+    """One input table of a tables folder; ``parsed`` tables are spread."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if parsed else df
 
 
 def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +51,7 @@ def server_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def social_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "social_posts")
+    return read_table(spark, tables_dir, "social_posts", parsed=False)
 
 
 def user_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,11 +59,11 @@ def user_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_users")
+    return read_table(spark, tables_dir, "raw_users", parsed=False)
 
 
 def raw_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_products")
+    return read_table(spark, tables_dir, "raw_products", parsed=False)
 
 
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "file_ledger")
+    return read_table(spark, tables_dir, "file_ledger", parsed=False)
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
