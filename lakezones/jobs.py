@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakezones.plans import (actions, ads, audience, catalog, landing, messages, models,
-                             server_logs, social, transactions, zone)
+from lakezones.plans import (actions, ads, audience, catalog, kpis, landing, messages,
+                             models, server_logs, social, transactions, zone)
 from lakezones.streaming import actions as stream_actions
 from lakezones.streaming import cleanse as stream_cleanse
 from lakezones.streaming import landing as stream_landing
@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "cleanse_reconciliation": zone.cleanse_reconciliation,
     "reports_as_json": zone.reports_as_json,
     "serve_reports_from_zone": zone.serve_reports_from_zone,
+    "daily_kpis": kpis.daily_kpis_report,
     "raw_zone_day_inventory": zone.raw_zone_day_inventory,
     "land_social_posts": social.land_social_posts,
     "normalize_post_timestamps": social.normalize_post_timestamps_report,

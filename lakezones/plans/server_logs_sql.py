@@ -39,7 +39,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY "date"
                   ORDER BY avg_response_time DESC, user_id ASC) AS "rank" FROM m)
 SELECT "date", "rank"::INTEGER AS "rank", user_id, avg_response_time FROM r WHERE "rank" <= 3"""
 
-_STAMPED_CTE = r"""
+STAMPED_REQUESTS_CTE = r"""
 s AS (
   SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') AS content FROM server_log_lines
 ),
@@ -57,12 +57,12 @@ req AS (
   WHERE stamp <> '' AND TRY_CAST(stamp AS TIMESTAMP) IS NOT NULL
 )"""
 
-RESPONSE_TIME_BY_EVENT_SQL = "WITH " + _STAMPED_CTE + """
+RESPONSE_TIME_BY_EVENT_SQL = "WITH " + STAMPED_REQUESTS_CTE + """
 SELECT day, event, count(*) AS requests, count(response_time) AS timed,
        avg(response_time) AS avg_response_time
 FROM req GROUP BY day, event"""
 
-ERROR_RATE_BY_DAY_SQL = "WITH " + _STAMPED_CTE + """
+ERROR_RATE_BY_DAY_SQL = "WITH " + STAMPED_REQUESTS_CTE + """
 SELECT day, count(*) AS requests, count(*) FILTER (WHERE event = 'error') AS errors,
        (count(*) FILTER (WHERE event = 'error'))::DOUBLE / count(*) AS error_rate
 FROM req GROUP BY day"""
