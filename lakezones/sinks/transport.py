@@ -15,6 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def as_topic_messages(messages: DataFrame) -> DataFrame:
+    """Give ``(topic, value)`` messages the shape a topic delivers:
+    ``(topic, partition, offset, timestamp, key, value)``.  The partition is
+    the writing task and the offset a per-task increasing id, so (partition,
+    offset) is unique without any single-task numbering; the key is NULL."""
+    return messages.select(
+        "topic",
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"))
+
+
 def publish_messages(messages: DataFrame, path: str) -> None:
     """Append messages to a file transport, one folder per topic."""
     messages.write.mode("append").partitionBy("topic").parquet(path)
