@@ -31,3 +31,11 @@ def test_daily_kpis_match_sql(spark, tables_mid, tables_odd, which):
     from lakezones.plans import kpis, kpis_sql
     tables = tables_mid if which == "mid" else tables_odd
     assert_same(kpis.daily_kpis_report(spark, tables), tables, kpis_sql.DAILY_KPIS_SQL)
+
+
+@pytest.mark.parametrize("which", ["mid", "odd"])
+def test_users_and_city_spend_match_sql(spark, tables_mid, tables_odd, which):
+    from lakezones.plans import catalog, catalog_sql
+    tables = tables_mid if which == "mid" else tables_odd
+    assert_same(catalog.clean_users_table(spark, tables), tables, catalog_sql.CLEAN_USERS_SQL)
+    assert_same(catalog.spend_by_city_report(spark, tables), tables, catalog_sql.SPEND_BY_CITY_SQL)
