@@ -8,6 +8,8 @@ import glob
 import math
 import os
 
+import json
+
 import duckdb
 
 
@@ -20,7 +22,19 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
+def _json_or_text(v: str):
+    """JSON object or array text compares as parsed JSON; other text as is."""
+    if v[:1] in ("{", "["):
+        try:
+            return json.dumps(json.loads(v), sort_keys=True, ensure_ascii=False)
+        except ValueError:
+            return v
+    return v
+
+
 def _norm(v):
+    if isinstance(v, str):
+        return _json_or_text(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, decimal.Decimal):

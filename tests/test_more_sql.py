@@ -39,3 +39,12 @@ def test_users_and_city_spend_match_sql(spark, tables_mid, tables_odd, which):
     tables = tables_mid if which == "mid" else tables_odd
     assert_same(catalog.clean_users_table(spark, tables), tables, catalog_sql.CLEAN_USERS_SQL)
     assert_same(catalog.spend_by_city_report(spark, tables), tables, catalog_sql.SPEND_BY_CITY_SQL)
+
+
+@pytest.mark.parametrize("which", ["mid", "odd"])
+def test_ingest_matches_sql(spark, tables_mid, tables_odd, which):
+    from lakezones.streaming import landing as stream_landing
+    tables = tables_mid if which == "mid" else tables_odd
+    assert_same(landing.ingest_landing_files(spark, tables), tables, landing_sql.INGEST_LANDING_FILES_SQL)
+    assert_same(stream_landing.stream_landing_files(spark, tables), tables,
+                landing_sql.INGEST_LANDING_FILES_SQL)
