@@ -123,3 +123,19 @@ SELECT topic, path, record_no::BIGINT,
        json_object('date', substr(split_part(line, ' ', 1), 2),
                    'content', regexp_replace(line, '^\s+|\s+$', '', 'g'))::VARCHAR AS value
 FROM text_messages"""
+
+BACKFILL_MISSING_DAYS_SQL = "WITH ingested AS (" + INGEST_LANDING_FILES_SQL + r"""),
+records AS (
+  SELECT split_part(json_extract_string(value, '$.date'), ' ', 1) AS day_text FROM ingested
+  WHERE topic = 'transactions'
+),
+new_days AS (
+  SELECT TRY_CAST(day_text AS DATE) AS day FROM records
+  WHERE regexp_full_match(day_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(day_text AS DATE) IS NOT NULL
+),
+existing AS (
+  SELECT DISTINCT TRY_CAST("day" AS DATE) AS day FROM raw_transactions
+  WHERE regexp_full_match("day", '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+)
+SELECT day, count(*) AS records FROM new_days WHERE day NOT IN (SELECT day FROM existing WHERE day IS NOT NULL)
+GROUP BY day"""

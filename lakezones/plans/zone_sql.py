@@ -1,8 +1,8 @@
 """Oracle SQL (DuckDB dialect) for the whole-zone jobs."""
 
-from lakezones.plans.ads_sql import CLEANSED_ADS_CTE
-from lakezones.plans.server_logs_sql import CLEANSED_LOGS_CTE
-from lakezones.plans.transactions_sql import CLEANSED_TRANSACTIONS_CTE
+from lakezones.plans.ads_sql import ADS_PERFORMANCE_SQL, CLEANSED_ADS_CTE
+from lakezones.plans.server_logs_sql import CLEANSED_LOGS_CTE, LOGS_SUMMARY_SQL
+from lakezones.plans.transactions_sql import CLEANSED_TRANSACTIONS_CTE, TOP_PRODUCTS_SQL
 
 CLEANSE_RECONCILIATION_SQL = (
     "WITH " + CLEANSED_TRANSACTIONS_CTE + ",\n" + CLEANSED_ADS_CTE + ",\n" + CLEANSED_LOGS_CTE + """,
@@ -30,3 +30,16 @@ CLEANSE_ZONE_RUN_SQL = (
 SELECT 'transactions' AS dataset, 'ok' AS status, (SELECT count(*) FROM tx) AS "rows"
 UNION ALL SELECT 'ads', 'ok', (SELECT count(*) FROM ads)
 UNION ALL SELECT 'logs', 'ok', (SELECT count(*) FROM logs)""")
+
+# The three served reports as JSON arrays of their rows in rank order.
+REPORTS_AS_JSON_SQL = (
+    "SELECT 'top-products' AS report, "
+    "to_json(list({'product_id': product_id, 'count': \"count\"} "
+    "ORDER BY \"count\" DESC, product_id ASC NULLS LAST))::VARCHAR AS body FROM (" + TOP_PRODUCTS_SQL + ")\n"
+    "UNION ALL SELECT 'ads-performance', "
+    "to_json(list({'ad_name': ad_name, 'avg_ctr': avg_ctr} "
+    "ORDER BY avg_ctr DESC NULLS LAST, ad_name ASC))::VARCHAR FROM (" + ADS_PERFORMANCE_SQL + ")\n"
+    "UNION ALL SELECT 'logs-summary', "
+    "to_json(list({'user_id': user_id, 'avg_response_time': avg_response_time} "
+    "ORDER BY avg_response_time DESC NULLS LAST, user_id ASC NULLS LAST))::VARCHAR FROM ("
+    + LOGS_SUMMARY_SQL + ")")

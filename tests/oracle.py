@@ -22,11 +22,22 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
+def _rounded(x):
+    if isinstance(x, float):
+        return round(x, 9)
+    if isinstance(x, list):
+        return [_rounded(e) for e in x]
+    if isinstance(x, dict):
+        return {k: _rounded(e) for k, e in x.items()}
+    return x
+
+
 def _json_or_text(v: str):
-    """JSON object or array text compares as parsed JSON; other text as is."""
+    """JSON object or array text compares as parsed JSON (numbers to nine
+    decimals); other text as is."""
     if v[:1] in ("{", "["):
         try:
-            return json.dumps(json.loads(v), sort_keys=True, ensure_ascii=False)
+            return json.dumps(_rounded(json.loads(v)), sort_keys=True, ensure_ascii=False)
         except ValueError:
             return v
     return v

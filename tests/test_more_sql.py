@@ -48,3 +48,12 @@ def test_ingest_matches_sql(spark, tables_mid, tables_odd, which):
     assert_same(landing.ingest_landing_files(spark, tables), tables, landing_sql.INGEST_LANDING_FILES_SQL)
     assert_same(stream_landing.stream_landing_files(spark, tables), tables,
                 landing_sql.INGEST_LANDING_FILES_SQL)
+
+
+@pytest.mark.parametrize("which", ["mid", "odd"])
+def test_backfill_and_reports_match_sql(spark, tables_mid, tables_odd, which):
+    from lakezones.plans import zone_sql
+    tables = tables_mid if which == "mid" else tables_odd
+    assert_same(landing.backfill_missing_days(spark, tables), tables, landing_sql.BACKFILL_MISSING_DAYS_SQL)
+    assert_same(zone.reports_as_json(spark, tables), tables, zone_sql.REPORTS_AS_JSON_SQL)
+    assert_same(zone.serve_reports_from_zone(spark, tables), tables, zone_sql.REPORTS_AS_JSON_SQL)
