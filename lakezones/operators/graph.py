@@ -17,11 +17,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakezones.session import checkpoint_root
+from lakezones.session import checkpoint_root, cut_lineage
+
 
 def _keep(state: DataFrame) -> DataFrame:
     """Materialise a new state as a reliable checkpoint."""
-    return state.checkpoint(eager=True)
+    return cut_lineage(state)
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
