@@ -81,8 +81,9 @@ def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and the index of each text's first word (and the end).
+def word_slices(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes with A-Z in lower case, start and end of every word, and the
+    index of each text's first word (and the end).
 
     A word is a run of digits, letters a-z in either case and non-ASCII
     characters; it never crosses texts.
@@ -96,8 +97,13 @@ def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     begins[inner] = inside[1:-1][inner]
     ends[inner - 1] = inside[1:-1][inner - 1]
     first = np.flatnonzero(begins)
-    hashes = slice_hashes(folded, first, np.flatnonzero(ends) + 1)
-    return hashes, np.searchsorted(first, starts)
+    return folded, first, np.flatnonzero(ends) + 1, np.searchsorted(first, starts)
+
+
+def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and the index of each text's first word (and the end)."""
+    folded, first, end, bounds = word_slices(data, starts)
+    return slice_hashes(folded, first, end), bounds
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
