@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakezones.llm.rows import keep_rows, row_keys, with_row_keys
+from lakezones.llm.rows import keep_rows, packed, row_keys, unpacked
 
 #: Words that make a window; an item of fewer is one window.
 WINDOW = 13
@@ -109,12 +109,12 @@ def cut_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     together with the separators after it."""
     spans = overlap(docs, benchmark).filter("n_hit > 0").select("_key", "_key2", "spans").dropDuplicates(["_key", "_key2"])
     word = f"{_SEPARATORS.replace('[', '[^', 1)}+{_SEPARATORS}*"
-    lead = F.regexp_extract("text", f"^{_SEPARATORS}*", 0)
-    rest = F.filter(F.regexp_extract_all("text", F.lit(word), F.lit(0)), lambda _, i: ~F.exists(
+    text = F.col("row.text")
+    lead = F.regexp_extract(text, f"^{_SEPARATORS}*", 0)
+    rest = F.filter(F.regexp_extract_all(text, F.lit(word), F.lit(0)), lambda _, i: ~F.exists(
         "spans", lambda run: (run["start"] <= i) & (i < run["end"])))
-    cut = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(rest, "")))
-    return (with_row_keys(docs).join(spans, ["_key", "_key2"], "left").withColumn("text", cut)
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    cut = F.when(F.col("spans").isNull(), text).otherwise(F.concat(lead, F.array_join(rest, "")))
+    return unpacked(packed(docs).join(spans, ["_key", "_key2"], "left"), docs, text=cut)
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,16 +69,31 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`hashes_between` reads the hash of any slice of ``data``."""
+    power, _ = _power_table(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice ``data[start:end]``, equal for equal bytes.
 
     Prefix sums of a polynomial give every slice's value with two reads,
     whatever its length.
     """
-    power, inverse = _power_table(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    return mix((sums[ends] - sums[starts]) * _power_table(len(sums))[1][starts])
+
+
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each slice ``data[start:end]`` (see :func:`hashes_between`)."""
+    return hashes_between(prefix_sums(data), starts, ends)
+
+
+def rolling_values(sums: np.ndarray, width: int) -> np.ndarray:
+    """A value for every slice of ``width`` bytes, in order; its upper bits are well spread."""
+    return (sums[width:] - sums[:-width]) * _power_table(len(sums))[1][:len(sums) - width]
 
 
 def word_slices(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -118,7 +133,8 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.nda
     left = np.repeat(bounds[1:], lengths) - np.arange(len(hashes))  # words from here to the text's end
     for k in range(width):
         total *= step
-        total[:len(hashes) - k] += np.where(left[:len(hashes) - k] > k, hashes[k:], np.uint64(0))
+        here = max(len(hashes) - k, 0)
+        total[:here] += np.where(left[:here] > k, hashes[k:], np.uint64(0))
     keep = left >= width
     keep[bounds[:-1][(lengths > 0) & (lengths < width)]] = True
     index = np.concatenate([[0], np.cumsum(keep)])
