@@ -23,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakezones.llm.rows import packed, unpacked
 from lakezones.llm.text_bytes import chunks, mix, slice_hashes, text_buffer, word_slices, words
+from lakezones.session import cut_lineage
 
 #: Most labelled texts that a model is fitted on, chosen by a hash of their id.
 FIT_ROWS = 20_000
@@ -79,19 +81,38 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary())], ["toxic", "words"])
 
 
-def _select(hashes: np.ndarray, rows: np.ndarray, toxic: np.ndarray, limit: int) -> np.ndarray:
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each batch, and how many toxic ones, have a word."""
+    for batch in batches:
+        texts = [np.frombuffer(w, np.int64) for w in batch.column("words").to_pylist()]
+        found, column = np.unique(np.concatenate([np.zeros(0, np.int64), *texts]), return_inverse=True)
+        toxic = np.repeat(batch.column("toxic").to_numpy(), [len(t) for t in texts])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(column, minlength=len(found))),
+                                          pa.array(np.bincount(column, weights=toxic, minlength=len(found)))],
+                                         ["word", "texts", "bad"])
+
+
+def _telling_words(labelled: DataFrame, share: float, limit: int) -> np.ndarray:
     """Words whose share of toxic texts is furthest from the overall share, in standard errors."""
-    found, column = np.unique(hashes, return_inverse=True)
-    count, bad = np.bincount(column), np.bincount(column, weights=toxic[rows])
-    share = min(max(toxic.mean(), 1e-3), 1 - 1e-3)
-    distance = np.abs(bad - count * share) / np.sqrt(count * share * (1 - share))
-    distance[count < 2] = 0
-    best = np.argsort(-distance, kind="stable")[:limit]
+    counts = cut_lineage(labelled.mapInArrow(_word_counts, "word bigint, texts bigint, bad double")
+                         .groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("bad").alias("bad")).filter("texts > 1"))
+    distance = F.abs(F.col("bad") - F.col("texts") * share) / F.sqrt(F.col("texts") * (share * (1 - share)))
     # With many words, some are far off by chance alone.
-    return found[best[distance[best] > 0.7 * np.sqrt(2 * np.log(len(found) + 1))]]
+    least = 0.7 * np.sqrt(2 * np.log(counts.count() + 1))
+    best = counts.filter(distance > float(least)).orderBy(distance.desc(), "word").limit(limit).select("word")
+    return np.array([r.word for r in best.collect()], np.int64).view(np.uint64)
 
 
-def _counterfactuals(vocabulary: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+def _known_words(vocabulary: np.ndarray) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.flatnonzero(np.isin(vocabulary, np.frombuffer(w, np.uint64))).astype(np.int32).tobytes()
+                     for w in batch.column("words").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary())], ["toxic", "columns"])
+    return run
+
+
+def _counterfactuals(vocabulary: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """Swaps found in the texts: the word that goes, the word that comes, and how many texts make the swap."""
     gone, come, times = [], [], []
     texts = np.bincount(columns, minlength=len(vocabulary))
@@ -105,25 +126,11 @@ def _counterfactuals(vocabulary: np.ndarray, rows: np.ndarray, columns: np.ndarr
     return np.array(gone), np.array(come), np.array(times, float)
 
 
-def fit_words(texts: list[np.ndarray], toxic: np.ndarray, swap_penalty: float = 10.0, shrink: float = 1e-5,
-              limit: int = FIT_WORDS, steps: int = 400) -> Model:
-    """Fit a model on the distinct word hashes of labelled texts.
-
-    ``swap_penalty`` weighs the squared change of score over all
-    counterfactual texts against the mean log loss; 0 turns it off.  Without
-    texts, or with one label only, every score is that label's share.
-    """
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    bias = float(np.log(share / (1 - share)))
-    if len(texts) == 0 or toxic.min() == toxic.max():
-        return Model(np.zeros(0, np.uint64), np.zeros(0), bias)
-    hashes, rows = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    identity = _word_hashes([term for kind in IDENTITY_TERMS for term in kind])
-    vocabulary = np.union1d(_select(hashes, rows, toxic, limit), identity)
-    columns = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    known = vocabulary[columns] == hashes
-    rows, columns = rows[known], columns[known]
-    gone, come, times = _counterfactuals(vocabulary, rows, columns)
+def _fit(vocabulary: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray, bias: float, swap_penalty: float,
+         shrink: float = 1e-5, steps: int = 400) -> Model:
+    """Fit a model on the places in ``vocabulary`` of each labelled text's words."""
+    rows, columns = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
+    gone, come, times = _counterfactuals(vocabulary, columns)
     swap = swap_penalty * times / len(texts)
     # Nesterov's method; the step of each word is safe for all texts that have it.
     sizes = np.bincount(rows, minlength=len(texts)) + 1
@@ -150,16 +157,27 @@ def fit_words(texts: list[np.ndarray], toxic: np.ndarray, swap_penalty: float =
 def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, swap_penalty: float = 10.0) -> Model:
     """Fit a model on up to ``rows`` labelled documents.
 
-    Rows of ``labels`` without an id or a label do not count; of repeated ids
-    the toxic label does.
+    ``swap_penalty`` weighs the squared change of score over all
+    counterfactual texts against the mean log loss; 0 turns it off.  Rows of
+    ``labels`` without an id or a label do not count; of repeated ids the toxic
+    label does.  Without labelled texts, or with one label only, every score is
+    that label's share.
     """
     chosen = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
               .agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    labelled = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-                .mapInArrow(_distinct_words, "toxic int, words binary").toArrow())
-    texts = [np.frombuffer(w, np.uint64) for w in labelled.column("words").to_pylist()]
-    return fit_words(texts, np.array(labelled.column("toxic").to_pylist(), float), swap_penalty)
+    labelled = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+                           .mapInArrow(_distinct_words, "toxic int, words binary"))
+    count, bad = labelled.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    share = (bad + 0.5) / (count + 1)
+    bias = float(np.log(share / (1 - share)))
+    if bad in (0, count):
+        return Model(np.zeros(0, np.uint64), np.zeros(0), bias)
+    identity = _word_hashes([term for kind in IDENTITY_TERMS for term in kind])
+    vocabulary = np.union1d(_telling_words(labelled, share, FIT_WORDS), identity)
+    known = labelled.mapInArrow(_known_words(vocabulary), "toxic int, columns binary").toArrow()
+    texts = [np.frombuffer(c, np.int32) for c in known.column("columns").to_pylist()]
+    return _fit(vocabulary, texts, np.array(known.column("toxic").to_pylist(), float), bias, swap_penalty)
 
 
 def _scorer(model: Model) -> Callable:
@@ -194,10 +212,9 @@ def score(docs: DataFrame, model: Model, keys: list[Column] | None = None) -> Da
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
     """``docs`` without those that score ``threshold`` or more; all columns come through."""
-    scored = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    scored = packed(docs).select("row", F.col("row.text").alias("text"))
     columns = f"row {scored.schema['row'].dataType.simpleString()}, score double"
-    kept = scored.mapInArrow(_scorer(model), columns).filter(F.col("score") < threshold)
-    return kept.select(*[F.col(f"row.`{c}`") for c in docs.columns])
+    return unpacked(scored.mapInArrow(_scorer(model), columns).filter(F.col("score") < threshold), docs)
 
 
 def held_out(doc_id: Column) -> Column:
