@@ -16,8 +16,8 @@ from lakezones.llm.rows import keep_rows, packed, row_keys, unpacked
 
 #: Words that make a window; an item of fewer is one window.
 WINDOW = 13
-#: Contaminated documents have at least this share of their words in windows.
-SHARE = 1 / 20
+#: Contaminated documents have at least one word in so many in windows.
+ONE_IN = 20
 #: Most benchmark windows that are sent to every task (about 150 bytes each);
 #: a larger benchmark is joined by a shuffle instead.
 BROADCAST_WINDOWS = 2_000_000
@@ -48,14 +48,14 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
             .select(by_length.alias("hash"), "length", "gram", "items"))
 
 
-def overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: float = SHARE) -> DataFrame:
+def overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, one_in: int = ONE_IN) -> DataFrame:
     """How much of every document lies in benchmark windows.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``
     (words inside any occurrence of a window), ``items`` (ids of the items
     whose windows occur, sorted as text), ``spans`` (start and end of each
-    run of hit words, counted in words), ``contaminated`` (hit words are at
-    least ``share`` of all), and the ``_key`` columns of ``keep_rows``.  A
+    run of hit words, counted in words), ``contaminated`` (at least one
+    word in ``one_in`` is hit), and the ``_key`` columns of ``keep_rows``.  A
     null or empty text has no words and is clean; benchmark items without
     words or without an id never count; extra columns do not matter.
     """
@@ -95,13 +95,13 @@ def overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share:
     return (found.withColumn("spans", spans).withColumn("n_hit", n_hit)
             .select("doc_id", "n_words", "n_hit",
                     F.array_sort(F.transform("items", lambda i: i.cast("string"))).alias("items"), "spans",
-                    ((F.col("n_hit") > 0) & (F.col("n_hit") >= share * F.col("n_words"))).alias("contaminated"),
+                    ((F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))).alias("contaminated"),
                     "_key", "_key2"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     """``docs`` without the contaminated documents (see :func:`overlap`)."""
-    return keep_rows(docs, overlap(docs, benchmark, share=share).filter("NOT contaminated"))
+    return keep_rows(docs, overlap(docs, benchmark, one_in=one_in).filter("NOT contaminated"))
 
 
 def cut_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ ITEMS = [(1, " ".join(prose(1, 40))), (2, " ".join(prose(2, 13))), (30, "Three s
 ROWS = ODD_ROWS + [
     (20, " ".join(prose(9, 30) + prose(1, 40)[3:20] + prose(8, 30))), (21, ", ".join(prose(1, 40)).upper()),
     (22, " ".join(prose(7, 900) + prose(2, 13))), (23, "three SHORT words, three short words"),
+    (26, " ".join(prose(6, 247) + prose(2, 13))), (27, " ".join(prose(6, 248) + prose(2, 13))),  # exactly one in 20, and less
     (24, " ".join(prose(1, 40)[:12])), (25, " ".join(prose(1, 40) * 3))]
 
 
