@@ -12,6 +12,8 @@ All of it is SQL expressions over whole texts; no row leaves its task.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,6 +152,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     return unpacked(rows, docs, text=text, n_personal=F.greatest(F.lit(0), F.coalesce(changed, F.lit(0))).cast("bigint"))
 
 
-def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "change-me") -> DataFrame:
-    """Every document with pseudonyms in place of personal data, under ``key``."""
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with pseudonyms in place of personal data.
+
+    The secret ``key`` may also come from the setting ``spark.lakezones.pseudonymKey``.
+    Without either it is drawn for this run, so its pseudonyms link to no other run's."""
+    key = key or spark.conf.get("spark.lakezones.pseudonymKey", None) or token_hex(32)
     return pseudonymise(spark.read.parquet(f"{tables_dir}/documents.parquet"), key).select("doc_id", "text", "n_personal")
