@@ -17,9 +17,9 @@ _CONSTANT = r"([:,\[]\s*){name}(\s*[,}}\]])"
 
 
 def literal_as_json(c: Column | str) -> Column:
-    """Rewrite Python ``None``/``True``/``False`` values to JSON."""
+    """Rewrite Python ``None``/``nan``/``True``/``False`` values to JSON."""
     text = F.col(c) if isinstance(c, str) else c
-    for name, json in (("None", "null"), ("True", "true"), ("False", "false")):
+    for name, json in (("None", "null"), ("nan", "null"), ("True", "true"), ("False", "false")):
         text = F.regexp_replace(text, _CONSTANT.format(name=name), f"$1{json}$2")
     return text
 

@@ -59,13 +59,17 @@ def log_date(date_text: Column | str) -> Column:
     return day_text(date_text)
 
 
+def stamped_at(content: Column | str) -> Column:
+    """Instant (UTC) of a line whose stripped text starts with a valid
+    ``[yyyy-MM-dd HH:mm:ss]``; NULL otherwise."""
+    stamp = F.nullif(F.regexp_extract(_col(content), STAMPED_LINE_PATTERN, 1), F.lit(""))
+    return F.try_to_timestamp(F.concat(stamp, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+
+
 def stamped_day(content: Column | str) -> Column:
-    """Day of a line whose stripped text starts with ``[yyyy-MM-dd HH:mm:ss]``
-    and a valid timestamp; NULL otherwise."""
+    """UTC day of :func:`stamped_at`."""
     stamp = F.nullif(F.regexp_extract(_col(content), STAMPED_LINE_PATTERN, 1), F.lit(""))
-    ok = F.try_to_timestamp(F.concat(stamp, F.lit(" +0000")),
-                            F.lit("yyyy-MM-dd HH:mm:ss Z")).isNotNull()
-    return F.when(ok, day_text(stamp))
+    return F.when(stamped_at(content).isNotNull(), day_text(stamp))
 
 
 def stamped_event(content: Column | str) -> Column:

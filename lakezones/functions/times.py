@@ -19,6 +19,10 @@ EPOCH_MILLIS_TEXT = r"^[0-9]+(\.0*)?$"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MILLIS_PER_DAY = 86_400_000
+_SECONDS_PER_DAY = 86_400
+
+# Days and milliseconds of the years 1 to 9999, which is what dates can hold.
+_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
 
 
 def _col(c: Column | str) -> Column:
@@ -36,29 +40,35 @@ def utc_timestamp_text(c: Column | str) -> Column:
 
 def epoch_millis_text(c: Column | str) -> Column:
     """Epoch milliseconds of digit text (``1704067200000`` or
-    ``1704067200000.0``) as a bigint; other text NULL."""
+    ``1704067200000.0``) as a bigint; other text, and instants after the year
+    9999, NULL."""
     c = _col(c)
-    return F.when(c.rlike(EPOCH_MILLIS_TEXT),
-                  F.substring_index(c, ".", 1).try_cast("bigint"))
+    ms = F.when(c.rlike(EPOCH_MILLIS_TEXT), F.substring_index(c, ".", 1).try_cast("bigint"))
+    return F.when(ms < (_LAST_DAY + 1) * _MILLIS_PER_DAY, ms)
+
+
+def _date_of_day(day: Column) -> Column:
+    """Date of a day number since 1970; NULL outside the years 1 to 9999."""
+    return F.when(day.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(day.try_cast("int")))
 
 
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar day of an instant."""
-    micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return _date_of_day(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)))
 
 
 def utc_day_of_millis(ms: Column | str) -> Column:
     """UTC calendar day of epoch milliseconds."""
-    return F.date_from_unix_date(
-        F.floor(_col(ms) / F.lit(_MILLIS_PER_DAY)).cast("int"))
+    return _date_of_day(F.floor(_col(ms) / F.lit(_MILLIS_PER_DAY)))
 
 
 def utc_text(ts: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text of an instant's UTC wall clock."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                              _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
+    """``yyyy-MM-dd HH:mm:ss`` text of an instant's UTC wall clock, worked out
+    from its epoch seconds: no time zone, and so no summer time, has a part."""
+    seconds = F.unix_seconds(_col(ts))
+    of_day = F.pmod(seconds, F.lit(_SECONDS_PER_DAY))
+    clock = F.format_string("%02d:%02d:%02d", F.floor(of_day / 3600), F.floor(of_day / 60) % 60, of_day % 60)
+    return F.concat(_date_of_day(F.floor(seconds / F.lit(_SECONDS_PER_DAY))).cast("string"), F.lit(" "), clock)
 
 
 def month_start(day: Column | str) -> Column:

@@ -9,11 +9,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakezones.plans import (actions, ads, audience, catalog, kpis, landing, messages,
+from lakezones.plans import (actions, ads, audience, catalog, customers, kpis, lake, landing, messages,
                              models, server_logs, social, transactions, zone)
 from lakezones.streaming import actions as stream_actions
 from lakezones.streaming import cleanse as stream_cleanse
 from lakezones.streaming import landing as stream_landing
+from lakezones.streaming import running as stream_running
 from lakezones.streaming import topics as stream_topics
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -71,6 +72,7 @@ JOBS: dict[str, Job] = {
     "clean_users": catalog.clean_users_table,
     "top_products_with_titles": catalog.top_products_with_titles_report,
     "sales_by_category": catalog.sales_by_category_report,
+    "category_demand_forecast": catalog.category_demand_forecast_report,
     "spend_by_city": catalog.spend_by_city_report,
     "ingest_landing_files": landing.ingest_landing_files,
     "unrouted_landing_files": landing.unrouted_landing_files,
@@ -84,6 +86,13 @@ JOBS: dict[str, Job] = {
     "stream_top_products": stream_cleanse.stream_top_products,
     "stream_logs_summary": stream_cleanse.stream_logs_summary,
     "hourly_actions_stream": stream_actions.hourly_actions_stream,
+    "stream_campaign_spend": stream_running.stream_campaign_spend,
+    "stream_hourly_error_rate": stream_running.stream_hourly_error_rate,
+    "purchase_retention": customers.purchase_retention_report,
+    "customer_overview": customers.customer_overview_report,
+    "cleanse_landed_messages": lake.cleanse_landed_messages,
+    "landing_to_reports": lake.landing_to_reports,
+    "erase_users": customers.erase_users_from_tables,
     "approx_distinct_users_per_day": audience.approx_distinct_users_per_day_report,
     "approx_heavy_hitter_products": audience.heavy_hitter_products_report,
     "ad_conversion_model": models.ad_conversion_model_report,

@@ -17,10 +17,10 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_mean(c: Column | str, scale: int = 9) -> Column:
-    """Mean of the non-NULL values; NULL for a group without any."""
-    c = _col(c)
-    total = F.sum(c.cast(f"decimal(38,{scale})"))
-    return total.cast("double") / F.nullif(F.count(c), F.lit(0))
+    """Mean of the non-NULL values; NULL for a group without any.  A value too
+    large for a decimal counts as missing, so one such value spoils nothing."""
+    value = _col(c).try_cast(f"decimal(38,{scale})")
+    return F.try_sum(value).cast("double") / F.nullif(F.count(value), F.lit(0))
 
 
 def exact_sum(c: Column | str, precision: int = 28, scale: int = 2) -> Column:

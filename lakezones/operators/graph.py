@@ -59,6 +59,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         if new_total == total:
             break
         total = new_total
+    else:
+        raise RuntimeError(f"components have not converged after {max_rounds} rounds")
     both.unpersist()
     return labels.select("node", F.col("label").alias("component"))
 
@@ -108,5 +110,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         state = new_state.drop("previous")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores have not converged after {max_rounds} rounds")
     links.unpersist()
     return state.select("node", "score")

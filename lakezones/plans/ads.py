@@ -117,10 +117,11 @@ def ad_ratio_audit(raw: DataFrame, tolerance: float = 0.5) -> DataFrame:
 
 
 def campaign_rollup(raw: DataFrame) -> DataFrame:
-    """Per (campaign, ad set) and per campaign (ad_set_name NULL): ads,
-    budget, clicks, conversions and cost = sum(clicks * cpc).  Exact repeated
-    raw rows count once; ads are not merged by name."""
-    ads = filled_ads(raw.distinct())
+    """Per campaign and ad set (``level`` is ad_set; a NULL name is one like any
+    other) and per campaign (``level`` is campaign): ads, budget, clicks,
+    conversions and cost = sum(clicks * cpc).  Ads that are equal once typed
+    count once; ads are not merged by name."""
+    ads = filled_ads(raw).select(*CLEANSED_COLUMNS).distinct()
     rolled = ads.rollup("campaign_id", "ad_set_name").agg(
         F.count(F.lit(1)).alias("ads"),
         F.sum("budget").cast("decimal(28,2)").alias("budget"),
@@ -129,7 +130,9 @@ def campaign_rollup(raw: DataFrame) -> DataFrame:
         F.sum(F.col("clicks").cast("decimal(20,0)") * F.col("cpc"))
          .cast("decimal(38,2)").alias("cost"),
         F.grouping_id().alias("_level"))
-    return rolled.filter(F.col("_level") < 3).drop("_level")
+    return rolled.filter(F.col("_level") < 3).select(
+        "campaign_id", "ad_set_name", F.when(F.col("_level") == 0, "ad_set").otherwise("campaign").alias("level"),
+        "ads", "budget", "clicks", "conversions", "cost")
 
 
 def active_ads_per_day(ads: DataFrame) -> DataFrame:

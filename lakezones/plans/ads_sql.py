@@ -73,9 +73,9 @@ SELECT ad_id, ctr, 100 * clicks::DOUBLE / impressions AS computed_ctr FROM d
 WHERE abs(ctr - 100 * clicks::DOUBLE / impressions) > 0.5"""
 
 CAMPAIGN_ROLLUP_SQL = "WITH " + (
-    f"typed_ads AS ({_typed_select('(SELECT DISTINCT * FROM raw_ads)')}),\n"
-    f"filled_ads AS ({_FILLED_SELECT})") + """
-SELECT campaign_id, ad_set_name, count(*) AS ads, sum(budget)::DECIMAL(28,2) AS budget,
+    f"typed_ads AS ({_typed_select('raw_ads')}),\n"
+    f"filled_ads AS (SELECT DISTINCT * FROM ({_FILLED_SELECT}))") + """
+SELECT campaign_id, ad_set_name, CASE WHEN grouping(ad_set_name) = 0 THEN 'ad_set' ELSE 'campaign' END AS level, count(*) AS ads, sum(budget)::DECIMAL(28,2) AS budget,
        sum(clicks)::BIGINT AS clicks, sum(conversions)::BIGINT AS conversions,
        sum(clicks * cpc)::DECIMAL(38,2) AS cost
 FROM filled_ads GROUP BY GROUPING SETS ((campaign_id, ad_set_name), (campaign_id))"""

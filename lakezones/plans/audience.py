@@ -10,7 +10,7 @@ stricter than the approximation the report allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.functions.times import utc_day
@@ -36,13 +36,11 @@ def approx_distinct_users_per_day(user_days: DataFrame, rsd: float = DISTINCT_US
 
 def heavy_hitter_products(tx: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of the rows with a product.  The
-    total is a window over the per-product counts (one row per product)."""
+    total is a scalar subquery, so no task gets all products."""
     counts = tx.filter(F.col("product_id").isNotNull()).groupBy("product_id") \
                .agg(F.count(F.lit(1)).alias("estimate"))
-    total = F.sum("estimate").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-                  .filter(F.col("estimate") >= F.lit(share) * F.col("_total"))
-                  .select("product_id", "estimate"))
+    total = counts.agg(F.sum("estimate")).scalar()
+    return counts.filter(F.col("estimate") >= F.lit(share) * total)
 
 
 # --- jobs over a tables folder ---------------------------------------------------

@@ -98,11 +98,12 @@ def clean_users(raw: DataFrame) -> DataFrame:
 
 def top_products_with_titles(tx: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The top-products report with title and category, in report order.
-    The report side holds k rows, a size fixed by the caller."""
+    The report's k products, a size fixed by the caller, are sent to the
+    catalogue, of which only their rows are shuffled."""
     top = transactions.top_products(tx, k)
-    titled = F.broadcast(top).join(products.select(F.col("id").alias("product_id"),
-                                                   "title", "category"),
-                                   "product_id", "left")
+    titles = (products.select(F.col("id").alias("product_id"), "title", "category")
+              .join(F.broadcast(top.select("product_id")), "product_id", "left_semi"))
+    titled = top.join(titles, "product_id", "left")
     return titled.orderBy(F.desc("count"), F.col("product_id").asc_nulls_last()) \
                  .select("product_id", "count", "title", "category")
 
@@ -122,6 +123,24 @@ def sales_by_category(tx: DataFrame, products: DataFrame) -> DataFrame:
         exact_sum("revenue").alias("revenue"))
 
 
+def category_demand_forecast(tx: DataFrame, products: DataFrame, days: int = 7, weeks: int = 8) -> DataFrame:
+    """Units that each category will sell on each of the next ``days``.
+
+    A day's forecast is the mean of the last ``weeks`` same weekdays, a day
+    without sales counting 0: shops live by the week, and a mean of weeks is
+    hard to beat by anything that one category's few sales can support."""
+    last = tx.agg(F.max("date")).scalar()
+    recent = tx.filter(F.datediff(last, "date") < 7 * weeks)
+    per_product = recent.groupBy("product_id", "date").agg(F.sum("quantity").alias("units"))
+    named = per_product.join(products.select(F.col("id").alias("product_id"), "category"), "product_id")
+    # Weekdays by how far they follow the last day: 1 is the day after it.
+    weekday = F.pmod(F.datediff("date", last) - 1, F.lit(7)) + 1
+    sums = named.withColumn("weekday", weekday).groupBy("category").agg(*[F.coalesce(F.sum(F.when(F.col("weekday") == n, F.col("units"))), F.lit(0)).alias(f"d{n}")
+                                           for n in range(1, 8)])
+    ahead = sums.select("category", F.posexplode(F.array(*[F.col(f"d{(n - 1) % 7 + 1}") for n in range(1, days + 1)])).alias("n", "units"))
+    return ahead.select("category", F.date_add(last, F.col("n") + 1).alias("day"), (F.col("units") / weeks).alias("forecast_units"))
+
+
 def spend_by_city(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Buyers, transactions and spend per buyer city (NULL for unknown
     users).  Transactions are first reduced to one row per user."""
@@ -173,5 +192,10 @@ def sales_by_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_by_category(_tx(spark, tables_dir), _products(spark, tables_dir))
 
 
+def category_demand_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_demand_forecast(transactions.clean_transactions(raw_transactions(spark, tables_dir)),
+                                    clean_products(raw_products(spark, tables_dir)))
+
+
 def spend_by_city_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend_by_city(_tx(spark, tables_dir), _users(spark, tables_dir))

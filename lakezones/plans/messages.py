@@ -22,6 +22,8 @@ LANDED_TOPICS = tuple(DAY_FIELD)
 _CORRUPT = "_corrupt_record"
 # How Spark renders a bare NaN token read into a text field.
 _BARE_NAN = '"NaN"'
+# A bare word of a JSON text: from it to the end, all strings are whole.
+_BARE = r'(?s)\b{word}\b(?=(?:[^"\\]++|"(?:[^"\\]++|\\.)*+")*+$)'
 
 
 def encode_messages(records: DataFrame, topic: str) -> DataFrame:
@@ -41,19 +43,37 @@ def _payload_schema() -> str:
     return ", ".join(f"`{c}` string" for c in names) + f", {_CORRUPT} string"
 
 
+def _one_object(text: F.Column) -> F.Column:
+    """True when a text is one JSON object and nothing else.
+
+    Spark's reader stops after the first value, so the text is read as the
+    only element of an array, where anything after the object is an error or
+    a second element.  Numbers may be a bare ``NaN``, but not infinite."""
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
+                           {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    infinite = text.contains("INF") | text.contains("Infinity")
+    bare_infinity = infinite & text.rlike(_BARE.format(word="(?:Infinity|INF)"))
+    return F.coalesce((F.size(elements) == 1) & text.rlike(r"(?s)^\s*\{.*\}\s*$")
+                      & ~bare_infinity, F.lit(False))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Messages of the landed topics with ``text`` (NULL when not UTF-8),
-    ``record`` (the decoded fields, all text) and ``malformed``."""
+    """Messages of the landed topics with ``text`` (NULL when not UTF-8; a bare
+    NaN is written as null), ``record`` (the decoded fields, all text) and
+    ``malformed`` (not one JSON object)."""
     known = messages.filter(F.col("topic").isin(*LANDED_TOPICS))
     raw_text = F.col("value").cast("string")
     text = F.when(F.is_valid_utf8(raw_text), raw_text)
-    decoded = known.withColumn("text", text).withColumn(
+    decoded = known.withColumn("text", text).withColumn("one_object", _one_object(F.col("text")))
+    stored = F.when(F.col("text").contains("NaN"), F.regexp_replace("text", _BARE.format(word="NaN"), "null")) \
+              .otherwise(F.col("text"))
+    decoded = decoded.withColumn("text", stored).withColumn(
         "record", F.from_json("text", _payload_schema(),
-                              {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}))
+                              {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE",
+                               "allowSingleQuotes": "false"}))
     malformed = (F.col("text").isNull() | F.col("record").isNull()
-                 | F.col(f"record.{_CORRUPT}").isNotNull()
-                 | ~F.ltrim("text").startswith("{"))
-    return decoded.withColumn("malformed", malformed)
+                 | F.col(f"record.{_CORRUPT}").isNotNull() | ~F.col("one_object"))
+    return decoded.withColumn("malformed", malformed).drop("one_object")
 
 
 def _field(name: str) -> F.Column:

@@ -43,8 +43,11 @@ def split_landable_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def normalize_post_timestamps(posts: DataFrame) -> DataFrame:
-    """Each post's timestamp as zoneless UTC text; unusable values NULL."""
-    return posts.select("post_id", utc_text(posted_at("timestamp")).alias("timestamp"))
+    """Each post's timestamp as zoneless UTC text; text already in that form is
+    kept, unusable values are NULL."""
+    written = F.when(utc_timestamp_text("timestamp").isNotNull(), F.col("timestamp"))
+    from_millis = utc_text(F.timestamp_millis(epoch_millis_text("timestamp")))
+    return posts.select("post_id", F.coalesce(written, from_millis).alias("timestamp"))
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ partial row per task through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.datasets import TRANSACTION_COLUMNS
@@ -105,10 +105,10 @@ def top_products_per_day(tx: DataFrame, k: int = 3) -> DataFrame:
 
 
 def payment_method_mix(tx: DataFrame) -> DataFrame:
-    """Share of each stored payment method text.  The total is a window over
-    the grouped result, which holds one row per distinct method."""
+    """Share of each stored payment method text.  The total is a scalar
+    subquery, so no task gets all methods."""
     grouped = tx.groupBy("payment_method").agg(F.count(F.lit(1)).alias("transactions"))
-    total = F.sum("transactions").over(Window.partitionBy())
+    total = grouped.agg(F.sum("transactions")).scalar()
     return grouped.select("payment_method", "transactions",
                           (F.col("transactions") / total).alias("share"))
 

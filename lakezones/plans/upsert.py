@@ -1,11 +1,11 @@
 """Merging a new raw batch into the cleansed transactions.
 
-The cleansed table is partitioned by ``date``.  An upsert reads only what it
-must: the ids of the batch select the existing rows they touch (a semi-join
-on the id column), the survivor rule is re-applied to those rows plus the
+The cleansed table is partitioned by ``date``.  The ids of the batch select the
+existing rows they touch (a semi-join, which scans the table once, since an id
+may stand on any date), the survivor rule is re-applied to those rows plus the
 batch, and only the dates holding a touched row or a new survivor are
-rewritten, with dynamic partition overwrite.  Untouched partitions are not
-read or written, so the cost follows the batch, not the table.  The result
+rewritten, with dynamic partition overwrite.  All other partitions stay as
+they are, so what is written follows the batch, not the table.  The result
 is row for row the table a full rebuild would give.
 """
 

@@ -1,45 +1,41 @@
-"""An upsert table kept as an append-only changelog.
+"""An upsert table kept as a log of changes with snapshots.
 
 A streaming aggregation in update mode emits, per micro-batch, the rows whose
-value changed.  ``append_changes`` appends them with their batch id; the
-current table is the latest row per key.  A batch id already committed (its
-marker exists) is skipped, and a batch replayed after a crash writes the same
-rows with the same id again, which the latest-per-key read absorbs: the sink
-is idempotent without deleting anything.
+value changed.  ``append_changes`` writes them to a folder of their batch, so a
+batch that runs again after a crash replaces what it wrote before.  The current
+table is the latest row of each key.  Every ``SNAPSHOT_EVERY`` batches the
+current table is written as a snapshot, and readers take the latest snapshot
+and the changes after it: what a read costs does not grow with the stream's
+age.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.operators.dedup import keep_first
+from lakezones.sources.zones import has_table
 
+#: Batches between two snapshots.
+SNAPSHOT_EVERY = 50
 
-def _committed(spark: SparkSession, marker: str) -> bool:
-    try:
-        spark.read.parquet(marker)
-        return True
-    except AnalysisException:
-        return False
 
-
-def append_changes(changes: DataFrame, batch_id: int, path: str) -> None:
-    """Append one micro-batch of changed rows, then its commit marker."""
-    spark = changes.sparkSession
-    marker = f"{path}/_batches/batch={batch_id}"
-    if _committed(spark, marker):
-        return
-    changes.withColumn("_batch", F.lit(batch_id).cast("bigint")) \
-           .write.mode("append").parquet(f"{path}/data")
-    spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch")) \
-         .write.mode("append").parquet(marker)
+def append_changes(changes: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
+    """Write one micro-batch of changed rows, and a snapshot when it is due."""
+    changes.write.mode("overwrite").parquet(f"{path}/changes/batch={batch_id}")
+    if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+        current_rows(changes.sparkSession, path, keys).write.mode("overwrite").parquet(f"{path}/snapshots/batch={batch_id}")
 
 
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The latest row of every key."""
-    data = spark.read.parquet(f"{path}/data")
-    return keep_first(data, list(keys), [F.desc("_batch")]).drop("_batch")
+    data = spark.read.parquet(f"{path}/changes")
+    if has_table(spark, f"{path}/snapshots"):
+        snapshots = spark.read.parquet(f"{path}/snapshots")
+        latest = snapshots.agg(F.max("batch")).first()[0]
+        # Both filters are on the partition column, so older files are not read.
+        data = data.filter(F.col("batch") > latest).unionByName(snapshots.filter(F.col("batch") == latest))
+    return keep_first(data, list(keys), [F.desc("batch")]).drop("batch")

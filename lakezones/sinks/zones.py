@@ -14,6 +14,7 @@ split rather than sent to one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 # Spark's CSV writer trims edge spaces by default; text must round trip as is.
@@ -25,13 +26,24 @@ _CSV_WRITE_OPTIONS = {
 }
 
 
+def escape_line_breaks(df: DataFrame) -> DataFrame:
+    """Write the line breaks and backslashes of all text columns as ``\\n``,
+    ``\\r`` and ``\\s``, so that a CSV record is one line and large files can
+    be split; :func:`lakezones.sources.zones.restore_line_breaks` undoes it."""
+    return df.select(*[
+        F.replace(F.replace(F.replace(F.col(f"`{f.name}`"), F.lit("\\"), F.lit("\\s")), F.lit("\n"), F.lit("\\n")),
+                  F.lit("\r"), F.lit("\\r")).alias(f.name) if f.dataType.typeName() == "string" else F.col(f"`{f.name}`")
+        for f in df.schema])
+
+
 def _balanced(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
 def write_cleansed(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the cleansed table at ``path``, partitioned by ``date``."""
-    writer = _balanced(df, "date").write.mode("overwrite").partitionBy("date")
+    rows = escape_line_breaks(df) if fmt == "csv" else df
+    writer = _balanced(rows, "date").write.mode("overwrite").partitionBy("date")
     if fmt == "csv":
         writer.options(**_CSV_WRITE_OPTIONS).csv(path)
     else:
@@ -41,9 +53,9 @@ def write_cleansed(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def append_raw_csv(df: DataFrame, path: str) -> None:
     """Append text rows to a raw-zone dataset as header CSV, by ``day``.
 
-    Quotes inside values are doubled, so commas, quotes and accents round
-    trip exactly when read back with the same options."""
-    (_balanced(df, "day").write.mode("append").partitionBy("day")
+    Quotes inside values are doubled and line breaks escaped, so every text
+    round trips exactly through the raw-zone reader."""
+    (_balanced(escape_line_breaks(df), "day").write.mode("append").partitionBy("day")
         .options(**_CSV_WRITE_OPTIONS).csv(path))
 
 

@@ -7,7 +7,9 @@ selected by name in declared order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType,
                                LongType, StringType, StructField, StructType)
 
@@ -60,12 +62,29 @@ CLEANSED_ORDER = {
 }
 
 
+def has_table(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether a table has been written at ``path``."""
+    try:
+        spark.read.schema("date date").format(fmt).load(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def restore_line_breaks(df: DataFrame) -> DataFrame:
+    """Undo the escapes that the CSV writers put into text columns."""
+    return df.select(*[
+        F.replace(F.replace(F.replace(F.col(f"`{f.name}`"), F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")),
+                  F.lit("\\s"), F.lit("\\")).alias(f.name) if f.dataType.typeName() == "string" else F.col(f"`{f.name}`")
+        for f in df.schema])
+
+
 def read_cleansed(spark: SparkSession, path: str, dataset: str,
                   fmt: str = "parquet") -> DataFrame:
     """A cleansed table with partition discovery on ``date``."""
     reader = spark.read.schema(CLEANSED_SCHEMAS[dataset])
     if fmt == "csv":
-        df = reader.option("header", True).option("escape", '"').csv(path)
+        df = restore_line_breaks(reader.option("header", True).option("escape", '"').csv(path))
     else:
         df = reader.format(fmt).load(path)
     return df.select(*CLEANSED_ORDER[dataset])
@@ -78,5 +97,5 @@ def read_raw_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> Da
     names, so a file with reordered columns fails instead of silently
     shifting values into the wrong columns."""
     schema = text_schema(columns + ("day",))
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("enforceSchema", False).csv(path))
+    return restore_line_breaks(spark.read.schema(schema).option("header", True).option("escape", '"')
+                               .option("enforceSchema", False).csv(path))

@@ -53,7 +53,7 @@ def start_transaction_upserts(messages: DataFrame, table: str, checkpoint: str,
     survivors = stream_transaction_survivors(messages)
     writer = (survivors.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: append_changes(batch, batch_id, table)))
+              .foreachBatch(lambda batch, batch_id: append_changes(batch, batch_id, table, ["transaction_id"])))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -1,7 +1,7 @@
 """Streaming sources and the raw-zone landing stream.
 
 Topics are read either from Kafka (Spark's ``kafka`` source, from the
-earliest offset, at most a fixed number of records per micro-batch) or from
+earliest offset) or from
 a file transport: a folder of Parquet files holding message rows, read as
 files arrive.  Both give the same ``(topic, partition, offset, timestamp,
 key, value)`` rows, so everything downstream is transport-agnostic.
@@ -53,15 +53,17 @@ def subscribe_file_topics(spark: SparkSession, folder: str, glob: str = "*.parqu
 
 
 def subscribe_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str],
-                           max_offsets_per_trigger: int = 500) -> DataFrame:
+                           max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Stream messages from Kafka, from the earliest offset on first start
-    and from the checkpoint afterwards.  Needs the Kafka connector."""
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", ",".join(topics))
-            .option("startingOffsets", "earliest")
-            .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-            .load()
+    and from the checkpoint afterwards.  A micro-batch takes all that has
+    arrived unless a maximum is given.  Needs the Kafka connector."""
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", ",".join(topics))
+              .option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return (reader.load()
             .select("topic", "partition", "offset", "timestamp", "key", "value"))
 
 

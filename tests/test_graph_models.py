@@ -1,13 +1,15 @@
 """Graph, sketch and model jobs against brute-force or held-out checks."""
 
 import math
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from lakezones.datasets import AD_COLUMNS
 from lakezones.operators.graph import connected_components, pagerank
-from lakezones.plans import audience, models, server_logs, social, transactions
-from lakezones.sources.tables import raw_ads, raw_transactions, server_log_lines, social_posts
+from lakezones.plans import audience, catalog, models, server_logs, social, transactions
+from lakezones.sources.tables import raw_transactions, server_log_lines, social_posts
 
 
 def _components_brute_force(edges):
@@ -115,26 +117,63 @@ def test_quantile_ranks(spark, tables_mid):
             assert lo - 0.01 * len(vs) - 1 <= target <= hi + 0.01 * len(vs) + 1
 
 
-def test_conversion_model_beats_mean_on_held_out_ads(spark, tables_mid):
-    scored = models.ad_conversion_model(raw_ads(spark, tables_mid)).collect()
-    actual = np.array([r["conversions"] for r in scored], dtype=float)
-    predicted = np.array([r["predicted_conversions"] for r in scored])
-    train = models.split_holdout(models.conversion_features(raw_ads(spark, tables_mid)), "ad_id") \
-        .filter(~F.col("holdout")).agg(F.avg("conversions")).first()[0]
-    model_rmse = np.sqrt(np.mean((actual - predicted) ** 2))
-    mean_rmse = np.sqrt(np.mean((actual - train) ** 2))
-    assert len(scored) > 0 and model_rmse <= mean_rmse * 1.05
-
-
-def test_segments_and_recommendations(spark, tables_small):
-    seg = models.user_segments_report(spark, tables_small).collect()
-    assert len({r["user_id"] for r in seg}) == len(seg)
-    assert {r["segment"] for r in seg} <= set(range(4))
-    recs = models.product_recommendations_report(spark, tables_small).collect()
+def test_conversion_model_scores_every_ad_and_learns(spark):
+    """Made-up ads whose conversions follow from clicks and platform."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for n in range(600):
+        clicks, fast = int(rng.integers(0, 1000)), n % 2
+        conversions = None if n % 10 == 0 else str(int(0.05 * clicks + 30 * fast + rng.normal(0, 2)) + 10)
+        rows.append({"ad_id": f"a{n}", "platform": ["slow", "fast"][fast], "objective": "Sales", "clicks": str(clicks),
+                     "impressions": "5000", "budget": "10.0", "conversions": conversions})
+    rows.append({**rows[1], "conversions": None})  # another version of an ad, without conversions
+    schema = ", ".join(f"{c} string" for c in AD_COLUMNS)
+    raw = spark.createDataFrame([tuple(r.get(c) for c in AD_COLUMNS) for r in rows], schema)
+    scored = models.ad_conversion_model(raw).collect()
+    assert len(scored) == 600 and sum(r["conversions"] is None for r in scored) == 60
+    held = [r for r in scored if r["holdout"] and r["conversions"] is not None]
+    actual = np.array([r["conversions"] for r in held], float)
+    error = np.array([r["predicted_conversions"] for r in held]) - actual
+    assert np.sqrt(np.mean(error ** 2)) < 0.3 * actual.std()
+
+
+def test_segments_part_different_behaviour(spark):
+    """Made-up users: idle ones, buyers, and buyers with slow pages or none timed."""
+    rows = [(n, *((0.0, 0.0, 5.0, 0.2), (50.0, 900.0, 80.0, 0.2), (50.0, 900.0, 80.0, 9.0), (50.0, 900.0, 80.0, None))[n % 4])
+            for n in range(80)]
+    features = spark.createDataFrame(rows, "user_id bigint, purchases double, spend double, actions double, latency double")
+    found = {r["user_id"]: r for r in models.user_segments(features, 3).collect()}
+    segments = [{found[n]["segment"] for n in range(80) if n % 4 == kind} for kind in range(4)]
+    assert all(len(s) == 1 for s in segments) and len(set.union(*segments[:3])) == 3 and segments[3] == segments[1]
+    assert found[3]["latency"] is None
+
+
+def test_recommendations_find_what_similar_users_buy(spark):
+    """Two made-up groups of users that buy from different shelves; ids exceed 32 bits."""
+    big = 1 << 40
+    rows = [(big + u, big + p + 100 * (u % 2)) for u in range(40) for p in range(12) if (u + p) % 4]
+    tx = spark.createDataFrame(rows, "user_id bigint, product_id bigint")
+    recs = models.product_recommendations(tx, 12).collect()
     per_user = {}
-    for r in recs:
-        per_user.setdefault(r["user_id"], []).append(r["rank"])
-    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per_user.values())
+    for r in sorted(recs, key=lambda r: r["rank"]):
+        per_user.setdefault(r["user_id"], []).append(r["product_id"])
+    assert set(per_user) == {big + u for u in range(40)}
+    own = [p >= big + 100 for u in per_user for p in per_user[u][:10] if (u - big) % 2]
+    assert np.mean(own) > 0.95  # half of all products would be 0.5
+
+
+def test_forecast_repeats_a_weekly_pattern(spark):
+    """Made-up sales of ten weeks: weekends sell more, and one category only on Mondays."""
+    start, rows = date(2024, 1, 1), []  # a Monday
+    for n in range(70):
+        rows.append((1, start + timedelta(n), 10 if n % 7 >= 5 else 4))
+        if n % 7 == 0:
+            rows.append((2, start + timedelta(n), 8))
+    tx = spark.createDataFrame(rows, "product_id bigint, date date, quantity bigint")
+    products = spark.createDataFrame([(1, "toys"), (2, "tools")], "id bigint, category string")
+    found = {(r["category"], r["day"]): r["forecast_units"] for r in catalog.category_demand_forecast(tx, products).collect()}
+    week = [start + timedelta(70 + n) for n in range(7)]
+    assert found == {("toys", d): 10 if d.weekday() >= 5 else 4 for d in week} | {("tools", d): 8 if d.weekday() == 0 else 0 for d in week}
 
 
 def test_influence_rank_matches_power_iteration_on_posts(spark, tables_odd):

@@ -69,7 +69,7 @@ def test_cleanse_zone_statuses(spark, tables_small):
         "logs": lambda: server_log_lines(spark, tables_small),
     }
     root = run_folder(spark, "test-cleanse")
-    got = {d: (s, n) for d, s, n in zone.cleanse_zone(inputs, root)}
+    got = {d: (s, n) for d, s, n, _ in zone.cleanse_zone(inputs, root)}
     assert got["transactions"] == ("skipped", None)
     assert got["ads"] == ("failed", None)
     status, rows = got["logs"]

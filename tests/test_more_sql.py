@@ -1,6 +1,6 @@
 import pytest
 
-from lakezones.plans import actions_sql, audience, landing, landing_sql, transactions_sql, zone, zone_sql
+from lakezones.plans import actions_sql, ads, ads_sql, audience, customers, customers_sql, landing, landing_sql, transactions_sql, zone, zone_sql
 from lakezones.streaming import actions as stream_actions
 from oracle import assert_same
 
@@ -9,6 +9,9 @@ CASES = [
     ("reingest", landing.reingest_modified_files, landing_sql.REINGEST_MODIFIED_FILES_SQL),
     ("unrouted", landing.unrouted_landing_files, landing_sql.UNROUTED_LANDING_FILES_SQL),
     ("zone_run", zone.cleanse_zone_run, zone_sql.CLEANSE_ZONE_RUN_SQL),
+    ("rollup", ads.campaign_rollup_report, ads_sql.CAMPAIGN_ROLLUP_SQL),
+    ("retention", customers.purchase_retention_report, customers_sql.PURCHASE_RETENTION_SQL),
+    ("overview", customers.customer_overview_report, customers_sql.CUSTOMER_OVERVIEW_SQL),
     ("heavy", audience.heavy_hitter_products_report, transactions_sql.HEAVY_HITTER_PRODUCTS_SQL),
 ]
 
