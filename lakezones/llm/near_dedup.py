@@ -147,7 +147,7 @@ def _verified(docs: DataFrame, contents: DataFrame, pairs: DataFrame) -> DataFra
     key, key2 = row_keys()
     sets = (docs.select(key.alias("_key"), key2.alias("_key2"), "text").join(keys, ["_key", "_key2"])
             .select("content", "text").mapInArrow(_sets, "content bigint, shingles binary"))
-    sets = cut_lineage(sets).dropDuplicates(["content"])
+    sets = cut_lineage(sets.dropDuplicates(["content"]))  # written out, so that a pivot's many pairs can be split over tasks
     return cut_lineage(_with_sides(pairs, sets, "shingles").select("a", "b", "left", "right")
                        .mapInArrow(_similar(SIMILARITY), "a bigint, b bigint"))
 
@@ -200,7 +200,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rows = (rows.select("doc_id", "row", "_key", "_key2", F.coalesce("content", alone).alias("content"))
             .join(classes, "content", "left").withColumn("class", F.coalesce("component", "content")))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    first = rows.groupBy("class").agg(F.min(order).alias("first"), F.count("row").alias("class_size"))
+    # Written out, so that the join below can split the rows of a large class over tasks.
+    first = cut_lineage(rows.groupBy("class").agg(F.min(order).alias("first"), F.count("row").alias("class_size")))
     return rows.join(first, "class").select(
         "doc_id", F.col("first.doc_id").alias("class_id"), "class_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "_key", "_key2")
