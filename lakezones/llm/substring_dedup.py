@@ -17,7 +17,6 @@ neighbours, then, where a run is only partly repeated, one by one.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,7 +93,8 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeated(samples: DataFrame) -> DataFrame:
     """The samples whose rank another sample shares."""
-    shared = samples.groupBy("rank").agg(F.count("rank").alias("n")).filter("n > 1")
+    # Written out, so that the join can split the samples of a frequent rank over tasks.
+    shared = cut_lineage(samples.groupBy("rank").agg(F.count("rank").alias("n")).filter("n > 1").select("rank"))
     return samples.join(shared, "rank", "left_semi")
 
 
