@@ -13,8 +13,14 @@ pivots.  A first pass takes the pivot that all bands tend to share, verifies
 those pairs on the documents' whole shingle sets, and joins what is similar
 into classes.  The second pass takes two more pivots for each bucket, which
 differ from band to band, and verifies only pairs that would still join two
-classes.  Pairs, shuffles and tasks so grow with the documents, also when a
-third of them are near copies of one text.
+classes.
+
+Documents that share a template meet in buckets whose pivots are like none of
+them.  Members that no pivot settled are therefore joined by their rarest
+shingles: two sets that are similar enough must share one of those, so no link
+is lost, and a template's own shingles are too frequent to be among them.
+Pairs, shuffles and tasks so grow with the documents, also when a third of
+them are near copies of one text.
 """
 
 from __future__ import annotations
@@ -39,6 +45,8 @@ REGISTERS = BANDS * BAND_ROWS
 LEAST_AGREEMENT = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 #: Most document keys sent to every task (24 bytes each); more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
+#: Counters for how many documents have a shingle; shingles that share one only look more frequent.
+COUNTER_BITS = 22
 
 
 def prob_min_hash(hashes: np.ndarray, bounds: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
@@ -137,21 +145,95 @@ def _with_sides(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b")
 
 
-def _verified(docs: DataFrame, contents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose distinct shingles have a Jaccard similarity of ``SIMILARITY`` or more."""
-    pairs = cut_lineage(pairs)
-    named = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
+def _shingle_sets(docs: DataFrame, contents: DataFrame, named: DataFrame, most: int) -> DataFrame:
+    """The shingle sets of the ``named`` contents, of which there are at ``most`` so many."""
     keys = contents.join(named, "content").select("content", "_key", "_key2")
-    if pairs.count() * 2 <= BROADCAST_KEYS:
+    if most <= BROADCAST_KEYS:
         keys = F.broadcast(keys)
     key, key2 = row_keys()
     sets = (docs.select(key.alias("_key"), key2.alias("_key2"), "text").join(keys, ["_key", "_key2"])
             .select("content", "text").mapInArrow(_sets, "content bigint, shingles binary"))
-    sets = cut_lineage(sets.dropDuplicates(["content"]))  # written out, so that a pivot's many pairs can be split over tasks
+    return cut_lineage(sets.dropDuplicates(["content"]))  # written out, so that a pivot's many pairs can be split over tasks
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose distinct shingles have a Jaccard similarity of ``SIMILARITY`` or more."""
     return cut_lineage(_with_sides(pairs, sets, "shingles").select("a", "b", "left", "right")
                        .mapInArrow(_similar(SIMILARITY), "a bigint, b bigint"))
 
 
+def _verified(docs: DataFrame, contents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that are similar, by the whole texts of ``docs``."""
+    pairs = cut_lineage(pairs)
+    named = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
+    return _linked(pairs, _shingle_sets(docs, contents, named, pairs.count() * 2))
+
+
+def _counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's sets have a shingle of each counter."""
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    for batch in batches:
+        for shingle_set in batch.column("shingles"):
+            np.add.at(counts, np.frombuffer(shingle_set.as_buffer(), np.uint32) >> np.uint32(32 - COUNTER_BITS), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["counter", "n"])
+
+
+def _rarest(counts: np.ndarray) -> Callable:
+    """The rarest shingles of each set, of which it shares one with every similar set.
+
+    A set of n that is similar to another has at most (1 - ``SIMILARITY``) * n
+    shingles that the other lacks, so one of its first so many and one more is
+    shared.  Shingles that no other set has need no row.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingle, place, size = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], []
+            for shingle_set in batch.column("shingles"):
+                own = np.frombuffer(shingle_set.as_buffer(), np.uint32)
+                often = counts[own >> np.uint32(32 - COUNTER_BITS)]
+                first = np.lexsort((own, often))[:int((1 - SIMILARITY) * len(own) + 1e-6) + 1]
+                at = np.flatnonzero(often[first] > 1)
+                shingle.append(own[first[at]])
+                place.append(at)
+                size.append(len(own))
+            rows = np.repeat(np.arange(batch.num_rows), [len(p) for p in place[1:]])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("content").take(pa.array(rows)), batch.column("class").take(pa.array(rows)),
+                 pa.array(np.concatenate(shingle).view(np.int32)), pa.array(np.concatenate(place)),
+                 pa.array(np.array(size, np.int64)[rows])], ["content", "class", "shingle", "place", "size"])
+    return run
+
+
+def _pairs_by_rarest(sets: DataFrame) -> DataFrame:
+    """All pairs of sets of different ``class`` that can be similar, and few others.
+
+    At the rarest shingle that two sets share, what is left of both sets must
+    still hold enough common shingles.
+    """
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    found = (sets.select("shingles").mapInArrow(_counters, "counter int, n bigint").groupBy("counter")
+             .agg(F.sum("n").alias("n")).filter("n > 1").toArrow())
+    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+    rare = cut_lineage(sets.select("content", "class", "shingles").mapInArrow(
+        _rarest(counts), "content bigint, class bigint, shingle int, place bigint, size bigint"))
+    # Members meet the other classes that have their shingle, so that a large class never meets itself,
+    # and only where the class can have a member that is large enough and has enough left.
+    classes = (rare.groupBy("shingle", F.col("class").alias("other"))
+               .agg(F.max(F.col("size") - F.col("place")).alias("most_left"), F.min("size").alias("least_size")))
+    needed = SIMILARITY / (1 + SIMILARITY)
+    possible = (F.least(F.col("size") - F.col("place"), "most_left")
+                >= needed * (F.col("size") + F.greatest("size", "least_size")) - 1e-6)
+    smaller = (rare.filter(F.col("size") - F.col("place") >= 2 * needed * F.col("size") - 1e-6)
+               .join(classes, "shingle").filter((F.col("class") != F.col("other")) & possible)
+               .select("shingle", "other", F.col("content").alias("a"), F.col("place").alias("place_a"), F.col("size").alias("size_a")))
+    larger = rare.select("shingle", F.col("class").alias("other"), F.col("content").alias("b"), "place", "size")
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
+    return (smaller.join(larger, ["shingle", "other"])
+            .filter((F.col("size_a") <= F.col("size")) & (left >= needed * (F.col("size_a") + F.col("size")) - 1e-6))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """The class of near copies that every document belongs to.
 
@@ -180,7 +262,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     pivots = (members.groupBy("bucket").agg(F.count("content").alias("n"), F.min("content").alias("shared"),
                                             F.min_by("content", spread).alias("low"),
                                             F.max_by("content", spread).alias("high")).filter("n > 1"))
-    met = cut_lineage(members.join(pivots, "bucket").select("content", "shared", "low", "high"))
+    met = cut_lineage(members.join(pivots, "bucket").select("content", "bucket", "shared", "low", "high"))
 
     def pairs(*columns: str) -> DataFrame:
         pair = met.select("content", F.explode(F.array(*columns)).alias("pivot")).filter("content != pivot")
@@ -194,7 +276,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     between = (pairs("low", "high").join(a, "a", "left").join(b, "b", "left")
                .filter("coalesce(class_a, a) != coalesce(class_b, b)").select("a", "b"))
     more = _verified(docs, contents, between)
-    classes = connected_components(links.union(more), "a", "b").withColumnRenamed("node", "content")
+    links = links.union(more)
+    classes = connected_components(links, "a", "b").withColumnRenamed("node", "content")
+
+    # Pivots were compared with their whole bucket; other members of different classes were not with each other.
+    rest = (met.filter("content NOT IN (shared, low, high)").join(classes, "content", "left")
+            .select("content", "bucket", F.coalesce("component", "content").alias("class")))
+    mixed = rest.groupBy("bucket").agg(F.min("class").alias("first"), F.max("class").alias("last")).filter("first != last")
+    rest = cut_lineage(rest.join(mixed, "bucket", "left_semi").select("content", "class").distinct())
+    if count := rest.count():
+        sets = _shingle_sets(docs, contents, rest.select("content"), count)
+        last = _linked(cut_lineage(_pairs_by_rarest(sets.join(rest, "content"))), sets)
+        classes = connected_components(links.union(last), "a", "b").withColumnRenamed("node", "content")
 
     alone = F.xxhash64(F.lit("row"), "row")
     rows = (rows.select("doc_id", "row", "_key", "_key2", F.coalesce("content", alone).alias("content"))

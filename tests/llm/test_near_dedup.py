@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from corpora import ODD_ROWS, documents, prose
 
 from lakezones.llm.near_dedup import drop_near_copies, near_copies, prob_min_hash
@@ -31,8 +32,18 @@ def _rows():
     return rows
 
 
-def test_classes_match_all_pairs(spark):
-    rows = _rows()
+def _template_rows():
+    """Pairs that are 0.82 similar, among texts that are all 0.75 similar by their template."""
+    template, rows = prose(70, 200), []
+    for pair in range(200):
+        for copy in range(2):
+            rows.append((len(rows) + 1000, " ".join(template + prose(1000 + pair, 10) + prose(2000 + 2 * pair + copy, 23))))
+    return rows
+
+
+@pytest.mark.parametrize("make_rows", [_rows, _template_rows])
+def test_classes_match_all_pairs(spark, make_rows):
+    rows = make_rows()
     found = {r.doc_id: r for r in near_copies(documents(spark, rows).repartition(5)).collect()}
     sets = {i: _shingles(t) for i, t in rows}
     parent = {i: i for i in sets}
