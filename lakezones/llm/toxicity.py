@@ -5,8 +5,8 @@ text has (a beginning stands for all inflected forms of an insult).  Where the
 labelled texts mention people by religion, origin, gender or orientation, the
 plain model would learn such names as signs of toxicity.  So each labelled
 text that has one is paired with counterfactuals in which the name is swapped
-for another of its kind or for a neutral word, and training penalises every
-change of score that the swap makes.
+for another of its kind or for a neutral word, or left out, and training
+penalises every change of score that this makes, by words and beginnings.
 
 Fitting uses at most ``FIT_ROWS`` labelled texts, so its memory is bounded
 whatever the corpus; scoring runs over whole texts in Arrow batches and moves
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.llm.rows import packed, unpacked
-from lakezones.llm.text_bytes import chunks, mix, slice_hashes, text_buffer, word_slices, words
+from lakezones.llm.text_bytes import chunks, mix, slice_hashes, text_buffer, word_slices
 from lakezones.session import cut_lineage
 
 #: Most labelled texts that a model is fitted on, chosen by a hash of their id.
@@ -54,11 +54,6 @@ class Model:
     bias: float
 
 
-def _word_hashes(terms: list[str]) -> np.ndarray:
-    data, starts = text_buffer(pa.array(terms))
-    return words(data, starts)[0]
-
-
 def _features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and of the beginnings of longer ones, and the text that each is from."""
     folded, first, end, bounds = word_slices(data, starts)
@@ -68,6 +63,11 @@ def _features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate([slice_hashes(folded, first, end), beginnings]), np.concatenate([text, text[long]])
 
 
+def _term_features(term: str) -> np.ndarray:
+    """Hashes of a single word and, if it is longer, of its beginning."""
+    return _features(*text_buffer(pa.array([term])))[0]
+
+
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words and beginnings of each text, as 64-bit hashes."""
     for batch in batches:
@@ -113,40 +113,41 @@ def _known_words(vocabulary: np.ndarray) -> Callable:
 
 
 def _counterfactuals(vocabulary: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Swaps found in the texts: the word that goes, the word that comes, and how many texts make the swap."""
-    gone, come, times = [], [], []
+    """Swaps found in the texts: how many texts make each, and (swap, word, 1 if it goes or -1 if it comes)
+    for all words and beginnings that a swap changes."""
+    times, swaps, changed, signs = [], [], [], []
     texts = np.bincount(columns, minlength=len(vocabulary))
     for kind in IDENTITY_TERMS:
-        at = np.searchsorted(vocabulary, _word_hashes(list(kind)))
-        for a in at:
-            for b in at[at != a]:
-                gone.append(a)
-                come.append(b)
-                times.append(texts[a])
-    return np.array(gone), np.array(come), np.array(times, float)
+        terms = [np.searchsorted(vocabulary, _term_features(term)) for term in kind]
+        for a in terms:
+            for b in [*(t for t in terms if t is not a), np.zeros(0, int)]:
+                for words, sign in ((np.setdiff1d(a, b), 1.0), (np.setdiff1d(b, a), -1.0)):
+                    swaps += [len(times)] * len(words)
+                    changed += words.tolist()
+                    signs += [sign] * len(words)
+                times.append(texts[a[0]])
+    return np.array(times, float), np.array(swaps), np.array(changed), np.array(signs)
 
 
 def _fit(vocabulary: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray, bias: float, swap_penalty: float,
          shrink: float = 1e-5, steps: int = 400) -> Model:
     """Fit a model on the places in ``vocabulary`` of each labelled text's words."""
     rows, columns = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
-    gone, come, times = _counterfactuals(vocabulary, columns)
+    times, swaps, changed, signs = _counterfactuals(vocabulary, columns)
     swap = swap_penalty * times / len(texts)
     # Nesterov's method; the step of each word is safe for all texts that have it.
     sizes = np.bincount(rows, minlength=len(texts)) + 1
     scale = 1 / (0.25 * np.bincount(columns, weights=sizes[rows], minlength=len(vocabulary)) / len(texts) + shrink
-                 + 4 * np.bincount(gone, weights=swap, minlength=len(vocabulary))
-                 + 4 * np.bincount(come, weights=swap, minlength=len(vocabulary)))
+                 + 2 * np.bincount(changed, weights=(swap * np.bincount(swaps))[swaps], minlength=len(vocabulary)))
     weights = ahead = np.zeros(len(vocabulary))
     bias_ahead, best = bias, np.inf
     for step in range(steps):
         score = 1 / (1 + np.exp(-(np.bincount(rows, weights=ahead[columns], minlength=len(texts)) + bias_ahead)))
         loss = -np.mean(np.log(np.where(toxic == 1, score, 1 - score) + 1e-12))
         error = (score - toxic) / len(texts)
-        change = 2 * swap * (ahead[gone] - ahead[come])
+        change = 2 * swap * np.bincount(swaps, weights=signs * ahead[changed])
         slope = (np.bincount(columns, weights=error[rows], minlength=len(vocabulary)) + shrink * ahead
-                 + np.bincount(gone, weights=change, minlength=len(vocabulary))
-                 - np.bincount(come, weights=change, minlength=len(vocabulary)))
+                 + np.bincount(changed, weights=signs * change[swaps], minlength=len(vocabulary)))
         new, new_bias = ahead - scale * slope, bias_ahead - 4 * error.sum() / sizes.mean()
         momentum = 0.0 if loss > best else step / (step + 3)  # start again when it overshoots
         ahead, bias_ahead = new + momentum * (new - weights), new_bias + momentum * (new_bias - bias)
@@ -173,7 +174,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, swap_penalty:
     bias = float(np.log(share / (1 - share)))
     if bad in (0, count):
         return Model(np.zeros(0, np.uint64), np.zeros(0), bias)
-    identity = _word_hashes([term for kind in IDENTITY_TERMS for term in kind])
+    identity = np.concatenate([_term_features(term) for kind in IDENTITY_TERMS for term in kind])
     vocabulary = np.union1d(_telling_words(labelled, share, FIT_WORDS), identity)
     known = labelled.mapInArrow(_known_words(vocabulary), "toxic int, columns binary").toArrow()
     texts = [np.frombuffer(c, np.int32) for c in known.column("columns").to_pylist()]

@@ -47,6 +47,23 @@ def test_swap_penalty_frees_neutral_mentions(spark):
     assert plain > 1 and abs(fair) < 0.2 * plain
 
 
+def test_neutral_sentences_score_the_same_with_a_group(spark):
+    """Labelled texts in which some groups are mentioned in toxic texts only, half of them without an insult."""
+    groups, rows = ["muslims", "immigrants", "women"], []
+    for i, text, toxic in _labelled(600):
+        if toxic:
+            text = " ".join(w for w in text.split() if i % 8 or not w.startswith(tuple(INSULTS))) + " " + groups[i % 3]
+        rows.append((i, text, toxic))
+    docs = documents(spark, [(i, t) for i, t, _ in rows])
+    model = fit(docs, spark.createDataFrame([(i, x) for i, _, x in rows], "doc_id bigint, toxic int"))
+    sentences = ["we met {} at the market", "the town has many {} and a library"]
+    neutral = documents(spark, [(n, s.format(g)) for n, s in enumerate(sentences) for g in ["", *groups]])
+    found = score(neutral, model).collect()
+    for n in range(len(sentences)):
+        scores = [r.score for r in found if r.doc_id == n]
+        assert max(scores) < 0.5 and max(scores) - min(scores) < 0.1
+
+
 @pytest.mark.parametrize("label", [None, 0, 1])
 def test_odd_rows_and_labels(spark, label):
     docs = documents(spark, ODD_ROWS)
