@@ -75,7 +75,7 @@ def _symbols(chars: np.ndarray, breaks: np.ndarray) -> np.ndarray:
     symbols[breaks] = _BREAK
     last = np.flatnonzero(symbols[:-1] == _SPACES)
     last = last[(symbols[last + 1] != _SPACES) & (symbols[last + 1] != _BREAK)]
-    quotes = np.flatnonzero(chars[:-3] == 0x27)
+    quotes = np.flatnonzero(chars[:-2] == 0x27)
     symbols[last] = np.where(chars[last] == 0x20, _GLUE_SPACE, _LAST_SPACE)
     after, second = chars[quotes + 1], chars[quotes + 2]
     symbols[quotes[np.isin(after, [ord(c) for c in "stmd"])]] = _SHORT

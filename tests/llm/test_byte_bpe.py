@@ -38,6 +38,12 @@ def test_ids_equal_the_library(vocabulary, reference):
         assert found.tolist() == reference.encode_ordinary(text), repr(text)
 
 
+@pytest.mark.parametrize("end", ["'s", "'t", "'m", "'d", "'re", "'ve", "'ll", "'"])
+def test_last_text_may_end_in_a_contraction(vocabulary, reference, end):
+    for text in ("it" + end, end):
+        assert Tokenizer(vocabulary).encode([text])[0].tolist() == reference.encode_ordinary(text)
+
+
 def test_documents_round_trip(spark, vocabulary, reference):
     rows = ODD_ROWS + [(50, "long words and numbers 12345 " * 40_000)]
     found = encode_documents(documents(spark, rows), vocabulary).collect()
