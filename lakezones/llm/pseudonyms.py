@@ -21,15 +21,20 @@ from lakezones.llm.rows import packed, unpacked
 
 ROUNDS = 8
 
-_EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-_DATE = r"(?<![\w.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
+_EMAIL = r"(?<!\w)(?<!\w[.+-]{1,8})\w[\w.+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+_DATE = r"(?<![\w.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?=T\d|[^\w-]|\z)"
 _ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\w]|\.\d)"
 _CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 _PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)"
+# Without a country code: an area code in brackets, three groups, or (after cards, which can begin so) a leading zero.
+_AREA_PHONE = (r"\((?:0\d{1,3}|\d{3})\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\w-])"
+               r"|(?<![\w+.-])(?:1[ .-])?[2-9]\d\d[ .-]\d{3}[ .-]\d{4}(?![\w-])")
+_ZERO_PHONE = r"(?<![\w+.-])(?:0\d(?:[ .-]\d\d){4}|0\d{1,3}[ .-]\d{3,4}[ .-]?\d{3,4})(?![\w-])"
 #: Personal data of any form; what a match is, its own form tells.
-PERSONAL = "|".join((_EMAIL, _DATE, _ADDRESS, _PHONE, _CARD))
+PERSONAL = "|".join((_EMAIL, _DATE, _ADDRESS, _PHONE, _AREA_PHONE, _CARD, _ZERO_PHONE))
 
-# 28 years from 1901 on always have this many days, and repeat their weekdays.
+# 28 years from 1901 on always have this many days, and repeat their weekdays;
+# the dates of 1900 belong to as many days before.
 _GENERATION_DAYS, _FIRST_DAY = 21 * 487, "1901-01-01"
 
 
@@ -111,7 +116,7 @@ def pseudonym(value: Column, key: str) -> Column:
     not valid (a card number with a wrong check digit, the 30th of February)."""
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.to_date(F.lit(_FIRST_DAY)))
     generation = F.floor(day / _GENERATION_DAYS) * _GENERATION_DAYS
-    date = F.when(day.isNull() | (day < 0), value).otherwise(F.date_format(F.date_add(
+    date = F.when(day.isNull(), value).otherwise(F.date_format(F.date_add(
         F.to_date(F.lit(_FIRST_DAY)),
         (generation + permute_number(F.pmod(day, F.lit(_GENERATION_DAYS)), 21, 487, key)).cast("int")), "yyyy-MM-dd"))
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("bigint"))
@@ -129,7 +134,8 @@ def pseudonym(value: Column, key: str) -> Column:
     local = F.substring_index(value, "@", 1)
     email = F.concat(permute_text(local, key), F.substr(value, F.length(local) + 1))
     return (F.when(value.contains("@"), email).when(value.startswith("+"), phone)
-            .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), date).when(value.contains("."), address).otherwise(card))
+            .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), date).when(value.rlike(r"^\d+(\.\d+){3}$"), address)
+            .when(F.length(digits) < 13, phone).otherwise(card))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:

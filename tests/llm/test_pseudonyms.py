@@ -43,6 +43,19 @@ def test_values_keep_their_form_and_stay_linked(spark):
     assert pseudonymise(docs.filter("false"), KEY).count() == 0
 
 
+def test_every_form_is_replaced(spark):
+    values = ["(743) 555-3824", "(743)555-3824", "743-555-3824", "743.555.3824", "1-743-555-3824", "0171 5550123", "(030) 5550 1234",
+              "06 12 34 56 78", "_jo.b23@mail7.example.com", "-jo@mail7.example.com", "1900-03-01", "1900-12-31", "1984-02-29"]
+    rows = [(n, f"see {v}, then") for n, v in enumerate(values)] + [(90, "at 1984-02-29T00:00 and 1984-02-29T00:00:00Z")]
+    new = {r.doc_id: r for r in pseudonymise(documents(spark, rows), KEY).collect()}
+    for n, value in enumerate(values):
+        assert new[n].n_personal == 1 and value not in new[n].text, value
+        form = re.sub("[a-z]", "a", re.sub(r"\d", "0", f"see {value}, then"))
+        assert re.sub("[a-z]", "a", re.sub(r"\d", "0", new[n].text)) == form
+    day = new[len(values) - 1].text[4:14]
+    assert new[90].text == f"at {day}T00:00 and {day}T00:00:00Z"
+
+
 def test_another_key_gives_other_pseudonyms(spark):
     docs = documents(spark, [(1, "mail jo.b23@mail7.example.com")])
     assert pseudonymise(docs, "a").first().text != pseudonymise(docs, "b").first().text
