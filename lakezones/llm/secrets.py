@@ -6,7 +6,7 @@ just before them, and they are random.  Randomness is measured as novelty: how
 many more bytes zstandard needs for the text around a candidate when the
 candidate is put in, primed with a dictionary of common identifiers and with
 that surrounding text.  A name that follows from either costs a few bytes, a
-random string nearly all of its own.
+random string nearly all of its own.  Copies of the candidate do not prime.
 """
 
 from __future__ import annotations
@@ -33,7 +33,10 @@ _ASSIGN_PARTS = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 _SENSITIVE_PARTS = (b"secret", b"token", b"passw", b"apikey", b"api_key", b"credential", b"private_key", b"private key",
                     b"bearer", b"authorization", b"signature", b"access_key", b"access key", b"client_id", b"session_id")
 _SENSITIVE = re.compile("|".join(p.decode() for p in _SENSITIVE_PARTS), re.IGNORECASE | re.ASCII)
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_LEAST = 16
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % _LEAST)
+#: What may stand between the lines of one secret, such as a private key, also where it is quoted or escaped.
+_BETWEEN = re.compile(r"""(?:\\[rn]|[\s"'\\,;>#*|])*""")
 #: Characters after a sensitive word in which a candidate may start, and around a candidate that prime the measure.
 _REACH, _AROUND = 48, 256
 #: A candidate is random when this share of its bytes is new.
@@ -91,22 +94,39 @@ def _base(text: str, data: bytes, lower: bytes) -> list[tuple[int, int, int]]:
 _HEX_DIGITS = bytes(0x30 if chr(b) in "0123456789abcdef" else 0x20 for b in range(256))
 
 
+def _is_random(text: str, start: int, end: int, candidate: str) -> bool:
+    blank, around = " " * len(candidate), _AROUND + len(candidate)
+    before = text[max(0, start - around):start].replace(candidate, blank)[-_AROUND:]
+    after = text[end:end + around].replace(candidate, blank)[:_AROUND]
+    return novelty(before, candidate, after) >= NOVELTY * len(candidate)
+
+
+def _random_lines(text: str, lines: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The random ones of adjoining candidates, or all if they are random together:
+    a single line of a long key can look less so by chance."""
+    found = [(a, b) for a, b in lines if _is_random(text, a, b, text[a:b])]
+    if 0 < len(found) < len(lines) and _is_random(text, lines[0][0], lines[-1][1], "".join(text[a:b] for a, b in lines)):
+        return lines
+    return found
+
+
 def _novel(text: str, lower: bytes, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
     """Random strings after sensitive words that no known form covers."""
     if not any(part in lower for part in _SENSITIVE_PARTS):
         return
-    seen = -1
-    for word in _SENSITIVE.finditer(text):
-        for m in _CANDIDATE.finditer(text, word.end(), word.end() + _REACH + 4096):
-            start, end = m.span()
-            if start > word.end() + _REACH:
-                break
-            if start <= seen or any(a < end and start < b for a, _, b in base):
-                continue
-            seen = start
-            mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-            if mixed and novelty(text[max(0, start - _AROUND):start], m[0], text[end:end + _AROUND]) >= NOVELTY * len(m[0]):
-                yield start, 3, end
+    words = list(_SENSITIVE.finditer(text))
+    for word, stop in zip(words, [*(w.start() for w in words[1:]), len(text)]):
+        end, reach, between, lines = word.end(), word.end() + _REACH, 0, []
+        while near := _CANDIDATE.search(text, end, min(stop, reach + _LEAST)):
+            start, end = _CANDIDATE.match(text, near.start(), stop).span()
+            if start > between:
+                yield from ((a, 3, b) for a, b in _random_lines(text, lines))
+                lines = []
+            between = _BETWEEN.match(text, end, stop).end()
+            reach = max(reach, between)
+            if not any(a < end and start < b for a, _, b in base):
+                lines.append((start, end))
+        yield from ((a, 3, b) for a, b in _random_lines(text, lines))
 
 
 def scan(text: str) -> list[tuple[int, int, int]]:
