@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakezones.llm.rows import keep_rows, packed, row_keys, unpacked
+from lakezones.llm.rows import packed, row_keys, unpacked
 
 #: Words that make a window; an item of fewer is one window.
 WINDOW = 13
@@ -100,8 +100,9 @@ def overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, one_in:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, one_in: int = ONE_IN) -> DataFrame:
-    """``docs`` without the contaminated documents (see :func:`overlap`)."""
-    return keep_rows(docs, overlap(docs, benchmark, one_in=one_in).filter("NOT contaminated"))
+    """``docs`` without the contaminated documents (see :func:`overlap`); all other rows stay, repeated ones too."""
+    bad = overlap(docs, benchmark, one_in=one_in).filter("contaminated").select("_key", "_key2")
+    return unpacked(packed(docs).join(bad, ["_key", "_key2"], "left_anti"), docs)
 
 
 def cut_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

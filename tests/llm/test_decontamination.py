@@ -48,6 +48,7 @@ def test_removal_of_documents_and_spans(spark):
     kept = drop_contaminated(docs, benchmark)
     clean = {(i, t) for i, t in ROWS if not _expected(t, ITEMS)[3]}
     assert kept.columns == docs.columns and {(r.doc_id, r.text) for r in kept.collect()} == clean
+    assert kept.count() == sum(not _expected(t, ITEMS)[3] for _, t in ROWS)  # repeated clean rows stay
     cut = {r.doc_id: r.text for r in cut_windows(docs, benchmark).collect()}
     assert cut[20] == " ".join(prose(9, 30) + prose(8, 30)) and cut[23] == "" and cut[9] == dict(ROWS)[9]
 
