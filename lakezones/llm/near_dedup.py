@@ -7,6 +7,10 @@ earliest arrival.  Two documents agree in a register with their probability
 Jaccard similarity.  A run stops as soon as its next arrival comes later than
 all registers' earliest, which for most runs is after one or two.
 
+Similarity is that of the sets of runs, in which a line that one text repeats
+a hundred times counts once.  So each document also has registers in which
+every distinct run weighs the same, and either kind can bring two together.
+
 Bands of registers put similar documents into common buckets.  Inside a
 bucket nobody is compared with everybody: members are compared with a few
 pivots.  A first pass takes the pivot that all bands tend to share, verifies
@@ -49,13 +53,16 @@ BROADCAST_KEYS = 1_000_000
 COUNTER_BITS = 22
 
 
-def prob_min_hash(hashes: np.ndarray, bounds: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
-    """Registers of each document, given its shingles' hashes: the 32-bit hash that came first to each."""
+def prob_min_hash(hashes: np.ndarray, bounds: np.ndarray, registers: int = REGISTERS, weighted: bool = True) -> np.ndarray:
+    """Registers of each document, given its shingles' hashes: the 32-bit hash that came first to each.
+
+    Unless ``weighted``, a shingle weighs 1 however often it occurs.
+    """
     count = len(bounds) - 1
     document = np.repeat(np.arange(count, dtype=np.uint64), np.diff(bounds))
     ordered = np.sort((document << np.uint64(44)) | (hashes >> np.uint64(20)))
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, int)
-    weight = np.diff(np.append(first, len(ordered))).astype(np.float32)
+    weight = np.diff(np.append(first, len(ordered))).astype(np.float32) if weighted else np.ones(len(first), np.float32)
     document = (ordered[first] >> np.uint64(44)).astype(np.int64)
     shingle = mix(ordered[first] & np.uint64((1 << 44) - 1))
     # Time (as the bits of a positive float, which order like it) above the shingle's hash.
@@ -84,21 +91,24 @@ def _text_shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Content hash, band keys and shortened registers of each text; nulls where it has no words."""
+    """Content hash, band keys and shortened registers of each text; nulls where it has no words.
+
+    Both kinds of registers are the same for a text that repeats nothing, and so are their bands.
+    """
     band = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     for batch in batches:
         contents, bands, registers = [], [], []
         for hashes, bounds, runs, run_bounds in _text_shingles(batch.column("text")):
-            found = prob_min_hash(runs, run_bounds)
-            keys = np.tile(band, (len(found), 1))
+            found = np.stack([prob_min_hash(runs, run_bounds, weighted=w) for w in (True, False)], axis=1)
+            keys = np.tile(band, (len(found), 2, 1))
             for row in range(BAND_ROWS):
-                keys = mix(keys ^ found[:, row::BAND_ROWS])
+                keys = mix(keys ^ found[:, :, row::BAND_ROWS])
             place = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ mix(place.astype(np.uint64))))])
             content = mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
             has_words = np.diff(bounds) > 0
             contents += [c if h else None for c, h in zip(content.tolist(), has_words)]
-            bands += [k if h else None for k, h in zip(keys.view(np.int64).tolist(), has_words)]
+            bands += [list({*k[0], *k[1]}) if h else None for k, h in zip(keys.view(np.int64).tolist(), has_words)]
             registers += [r.tobytes() if h else None for r, h in zip(found.astype(np.uint16), has_words)]
         keep = [c for c in batch.schema.names if c != "text"]
         yield pa.RecordBatch.from_arrays(
@@ -130,12 +140,12 @@ def _similar(threshold: float) -> Callable:
 
 
 def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose registers agree often enough to be worth verifying."""
+    """Pairs whose registers of either kind agree often enough to be worth verifying."""
     for batch in batches:
         if batch.num_rows:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, 2, REGISTERS)
                            for c in ("left", "right"))
-            yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= LEAST_AGREEMENT))
+            yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=2).max(axis=1) >= LEAST_AGREEMENT))
 
 
 def _with_sides(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:

@@ -61,6 +61,13 @@ def test_classes_match_all_pairs(spark, make_rows):
     assert {i for i, r in found.items() if r.kept} == {root(i) for i in sets}
 
 
+def test_repeated_lines_do_not_part_near_copies(spark):
+    page, menu = prose(80, 200), prose(81, 10)
+    rows = [(1, " ".join(page + menu)), (2, " ".join(page + menu * 100)), (3, " ".join(prose(82, 200) + menu * 100))]
+    assert len(_shingles(rows[0][1]) & _shingles(rows[1][1])) >= 0.8 * len(_shingles(rows[0][1]) | _shingles(rows[1][1]))
+    assert {r.doc_id: r.class_id for r in near_copies(documents(spark, rows)).collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_ROWS)
     rows = near_copies(docs).collect()
