@@ -107,6 +107,23 @@ def piece_starts(chars: np.ndarray, breaks: np.ndarray) -> np.ndarray:
     return found.T.ravel()[:len(symbols)]
 
 
+def pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, the start and end of each piece in them, and the number of pieces up to each text's end."""
+    joined = "\n".join(texts) + "\n"
+    chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    data = np.frombuffer(joined.encode(), np.uint8)
+    breaks = np.cumsum([len(t) + 1 for t in texts]) - 1
+    starts = np.flatnonzero(piece_starts(chars, breaks))
+    size = 1 + (chars >= 0x80).astype(np.int64) + (chars >= 0x800) + (chars >= 0x10000)
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    ends = np.append(starts[1:], len(chars))
+    is_break = np.zeros(len(chars) + 1, bool)
+    is_break[breaks] = True
+    inner = ~is_break[starts]
+    starts, ends = starts[inner], ends[inner]
+    return data, offsets[starts], offsets[ends], np.searchsorted(starts, breaks)
+
+
 class Tokenizer:
     """Encodes and decodes by ranks: ``vocabulary`` holds a base64 token and its rank per line."""
 
@@ -220,22 +237,11 @@ class Tokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and the end of each text's ids."""
-        joined = "\n".join(texts) + "\n"
-        chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        data = np.frombuffer(joined.encode(), np.uint8)
-        breaks = np.cumsum([len(t) + 1 for t in texts]) - 1
-        starts = np.flatnonzero(piece_starts(chars, breaks))
-        size = 1 + (chars >= 0x80).astype(np.int64) + (chars >= 0x800) + (chars >= 0x10000)
-        offsets = np.concatenate([[0], np.cumsum(size)])
-        ends = np.append(starts[1:], len(chars))
-        is_break = np.zeros(len(chars) + 1, bool)
-        is_break[breaks] = True
-        inner = ~is_break[starts]
-        starts, ends = starts[inner], ends[inner]
-        at, counts = self._pieces(data, offsets[starts], offsets[ends])
+        data, starts, ends, last = pieces(texts)
+        at, counts = self._pieces(data, starts, ends)
         total = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.repeat(at - total[:-1], counts) + np.arange(total[-1])]
-        return ids, total[np.searchsorted(starts, breaks)]
+        return ids, total[last]
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that ids stand for, and the offset at which each token's bytes end."""
@@ -256,7 +262,7 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_multi_50k.t
         return file.read()
 
 
-def _groups(column: pa.Array) -> Iterator[list[str]]:
+def text_groups(column: pa.Array) -> Iterator[list[str]]:
     """Texts in groups of bounded length together (a longer text is alone)."""
     group, size = [], 0
     for text in column.to_pylist():
@@ -275,7 +281,7 @@ def _encoder(vocabulary: bytes) -> Callable:
         tokenizer = _tokenizer(vocabulary)
         for batch in batches:
             at = 0
-            for texts in _groups(batch.column("text")):
+            for texts in text_groups(batch.column("text")):
                 ids, ends = tokenizer.encode(texts)
                 data, offsets = tokenizer.decode(ids)
                 rows, first = [], 0
