@@ -32,21 +32,26 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Name of the tree of the languages' roots; other trees are named "" or "=" and a language.
 TOP = "/"
 
+#: Most node rows sent to every task (about 700 bytes each); more are joined by a shuffle.
+BROADCAST_NODES = 100_000
+
 # Siblings are written as "<" or ">", the side they are on, and their digest; a node without one as "".
-_FOLD = """aggregate({steps}, {start}, (h, s) -> sha2(CASE left(s, 1) WHEN '<' THEN concat(substr(s, 2), h)
-                                                  ELSE concat(h, substr(s, 2)) END, 256))"""
-_CLIMB = """
+# Digests that climb with every leaf are bytes, half as long as their text.
+_FOLD = """unhex(aggregate({steps}, lower(hex({start})), (h, s) -> sha2(
+               CASE left(s, 1) WHEN '<' THEN concat(substr(s, 2), h) ELSE concat(h, substr(s, 2)) END, 256)))"""
+_SIBLINGS = "unhex(translate(array_join({steps}, ''), '<>', ''))"
+_CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT doc_id, hash AS leaf, CAST(NULL AS string) AS subroot, up, array_join(steps, '') AS siblings,
-           """ + _FOLD.format(steps="steps", start="now") + """ AS folded
-    FROM {leaves}
+    SELECT doc_id, unhex(hash) AS leaf, CAST(NULL AS binary) AS subroot, up,
+           {_SIBLINGS.format(steps="steps")} AS siblings, {_FOLD.format(steps="steps", start="unhex(now)")} AS folded
+    FROM {{leaves}}
     UNION ALL
-    SELECT c.doc_id, c.leaf, coalesce(c.subroot, n.subroot), n.up, concat(c.siblings, array_join(n.steps, '')),
-           """ + _FOLD.format(steps="n.steps", start="c.folded") + """
-    FROM climb c JOIN {nodes} n ON c.up = n.id
+    SELECT c.doc_id, c.leaf, coalesce(c.subroot, n.subroot), n.up,
+           concat(c.siblings, {_SIBLINGS.format(steps="n.steps")}), {_FOLD.format(steps="n.steps", start="c.folded")}
+    FROM climb c JOIN {{nodes}} n ON c.up = n.id
 )
-SELECT doc_id, leaf, subroot, :root AS root, sha2(translate(siblings, '<>', ''), 256) AS proof_sha256,
-       folded AS folded_root, folded = :root AS verified
+SELECT doc_id, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, :root AS root,
+       sha2(lower(hex(siblings)), 256) AS proof_sha256, lower(hex(folded)) AS folded_root, folded = unhex(:root) AS verified
 FROM climb WHERE up = :root_id LIMIT ALL
 """
 
@@ -164,8 +169,10 @@ def prove(docs: DataFrame, altered: Mapping[str, Column] | None = None) -> DataF
     top, roots = _grow(languages)
     root = roots.first()
     nodes = reduce(DataFrame.unionByName, [
-        *(level.select("id", "up", "steps", F.lit(None).cast("string").alias("subroot")) for level in [*higher, *top[1:]]),
-        top[0].select("id", "up", "steps", F.col("hash").alias("subroot"))])
+        *(level.select("id", "up", "steps", F.lit(None).cast("binary").alias("subroot")) for level in [*higher, *top[1:]]),
+        top[0].select("id", "up", "steps", F.unhex("hash").alias("subroot"))])
+    if nodes.count() <= BROADCAST_NODES:
+        nodes = F.broadcast(nodes)
     return docs.sparkSession.sql(_CLIMB, {"root": root["hash"] if root else "", "root_id": root["id"] if root else ""},
                                  leaves=lowest, nodes=nodes)
 
