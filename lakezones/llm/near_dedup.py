@@ -12,19 +12,19 @@ a hundred times counts once.  So each document also has registers in which
 every distinct run weighs the same, and either kind can bring two together.
 
 Bands of registers put similar documents into common buckets.  Inside a
-bucket nobody is compared with everybody: members are compared with a few
-pivots.  A first pass takes the pivot that all bands tend to share, verifies
-those pairs on the documents' whole shingle sets, and joins what is similar
-into classes.  The second pass takes two more pivots for each bucket, which
-differ from band to band, and verifies only pairs that would still join two
-classes.
-
-Documents that share a template meet in buckets whose pivots are like none of
-them.  Members that no pivot settled are therefore joined by their rarest
+bucket nobody is compared with everybody: members are compared with one pivot,
+the document that meets most others.  It has the least of its own and so is
+the likeliest to be similar to the rest.  Those pairs are verified on the
+documents' whole shingle sets, and what is similar is joined into classes.
+
+Some buckets still hold several classes: near copies of a near copy, or texts
+that only share a template.  Their members are joined by their rarest
 shingles: two sets that are similar enough must share one of those, so no link
 is lost, and a template's own shingles are too frequent to be among them.
-Pairs, shuffles and tasks so grow with the documents, also when a third of
-them are near copies of one text.
+First each pair of classes is compared by a few documents that share rare
+shingles, which joins nearly all that can be joined; what stays apart is then
+compared in full.  Pairs, shuffles and tasks so grow with the documents, also
+when a third of them are near copies of one text.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakezones.llm.rows import keep_rows, row_keys
@@ -49,6 +49,8 @@ REGISTERS = BANDS * BAND_ROWS
 LEAST_AGREEMENT = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 #: Most document keys sent to every task (24 bytes each); more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
+#: Pairs of documents by which two classes are compared before all of their members may have to be.
+WITNESSES = 3
 #: Counters for how many documents have a shingle; shingles that share one only look more frequent.
 COUNTER_BITS = 22
 
@@ -209,39 +211,70 @@ def _rarest(counts: np.ndarray) -> Callable:
                 size.append(len(own))
             rows = np.repeat(np.arange(batch.num_rows), [len(p) for p in place[1:]])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("content").take(pa.array(rows)), batch.column("class").take(pa.array(rows)),
+                [batch.column("content").take(pa.array(rows)),
                  pa.array(np.concatenate(shingle).view(np.int32)), pa.array(np.concatenate(place)),
-                 pa.array(np.array(size, np.int64)[rows])], ["content", "class", "shingle", "place", "size"])
+                 pa.array(np.array(size, np.int64)[rows])], ["content", "shingle", "place", "size"])
     return run
 
 
-def _pairs_by_rarest(sets: DataFrame) -> DataFrame:
-    """All pairs of sets of different ``class`` that can be similar, and few others.
+def _links_by_rarest(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links that join all similar sets of different ``class``.
 
-    At the rarest shingle that two sets share, what is left of both sets must
-    still hold enough common shingles.
+    Similar sets share one of their rarest shingles.  A set first meets a few
+    members of each other class, by the rarest shingles it shares with that
+    class; as texts that share rare shingles tend to be similar, this joins
+    most classes that can be joined.  Only sets and classes that are still
+    apart then meet in full.  At the rarest shingle that two sets share, what
+    is left of both must still hold enough common shingles.
     """
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
     found = (sets.select("shingles").mapInArrow(_counters, "counter int, n bigint").groupBy("counter")
              .agg(F.sum("n").alias("n")).filter("n > 1").toArrow())
     counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
-    rare = cut_lineage(sets.select("content", "class", "shingles").mapInArrow(
-        _rarest(counts), "content bigint, class bigint, shingle int, place bigint, size bigint"))
-    # Members meet the other classes that have their shingle, so that a large class never meets itself,
-    # and only where the class can have a member that is large enough and has enough left.
-    classes = (rare.groupBy("shingle", F.col("class").alias("other"))
-               .agg(F.max(F.col("size") - F.col("place")).alias("most_left"), F.min("size").alias("least_size")))
+    rare = cut_lineage(sets.select("content", "shingles").mapInArrow(
+        _rarest(counts), "content bigint, shingle int, place bigint, size bigint"))
     needed = SIMILARITY / (1 + SIMILARITY)
-    possible = (F.least(F.col("size") - F.col("place"), "most_left")
-                >= needed * (F.col("size") + F.greatest("size", "least_size")) - 1e-6)
-    smaller = (rare.filter(F.col("size") - F.col("place") >= 2 * needed * F.col("size") - 1e-6)
-               .join(classes, "shingle").filter((F.col("class") != F.col("other")) & possible)
-               .select("shingle", "other", F.col("content").alias("a"), F.col("place").alias("place_a"), F.col("size").alias("size_a")))
-    larger = rare.select("shingle", F.col("class").alias("other"), F.col("content").alias("b"), "place", "size")
-    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
-    return (smaller.join(larger, ["shingle", "other"])
-            .filter((F.col("size_a") <= F.col("size")) & (left >= needed * (F.col("size_a") + F.col("size")) - 1e-6))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    def members(classes: DataFrame) -> DataFrame:
+        """All sets at their rarest shingles, with how many shingles each has left there."""
+        return rare.join(classes, "content").select("shingle", "class", "content", "place", "size", (F.col("size") - F.col("place")).alias("left"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return _linked(cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), sets)
+
+    # A class shows itself at each shingle by the member for which the shingle is the rarest.
+    shown = members(classes).groupBy("shingle", "class").agg(
+        F.min_by("content", F.struct("place", "content")).alias("content"), F.min("place").alias("place"),
+        F.max("left").alias("left"), F.min("size").alias("size"))
+    one, other = (shown.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("class", "content", "place", "left", "size")])
+                  for side in "ab")
+    by_rarity = Window.partitionBy("class_a", "class_b").orderBy(F.col("place_a") + F.col("place_b"), "shingle")
+    first = (one.join(other, "shingle")
+             .filter((F.col("class_a") < F.col("class_b"))
+                     & (F.least("left_a", "left_b") >= needed * (F.col("size_a") + F.col("size_b")) - 1e-6))
+             .withColumn("turn", F.row_number().over(by_rarity)).filter(F.col("turn") <= WITNESSES))
+    links = compared(first.select(F.col("content_a").alias("a"), F.col("content_b").alias("b")))
+    a, b = (classes.select(F.col("content").alias(c), F.col("class").alias(f"class_{c}")) for c in "ab")
+    merged = connected_components(links.join(a, "a").join(b, "b"), "class_a", "class_b").withColumnRenamed("node", "class")
+    classes = classes.join(merged, "class", "left").select("content", F.coalesce("component", "class").alias("class"))
+
+    # What is still apart: members meet the other classes that have their shingle, so that no class meets itself.
+    every = cut_lineage(members(classes))
+    others = every.groupBy("shingle", F.col("class").alias("other")).agg(F.max("left").alias("most_left"), F.min("size").alias("least_size"))
+    possible = F.least("left", "most_left") >= needed * (F.col("size") + F.greatest("size", "least_size")) - 1e-6
+    smaller = (every.join(others, "shingle").filter((F.col("class") != F.col("other")) & possible)
+               .select("shingle", "other", F.col("content").alias("a"), F.col("left").alias("left_a"), F.col("size").alias("size_a")))
+    larger = every.select("shingle", F.col("class").alias("other"), F.col("content").alias("b"), "left", "size")
+    return links.union(compared(smaller.join(larger, ["shingle", "other"]).filter(
+        (F.col("size_a") <= F.col("size")) & (F.least("left_a", "left") >= needed * (F.col("size_a") + F.col("size")) - 1e-6))))
+
+
+def _plausible(contents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct pairs of a ``content`` and an ``other`` whose registers agree enough."""
+    pairs = pairs.filter("content != other").select(
+        F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct()
+    return (_with_sides(pairs, contents, "registers").select("a", "b", "left", "right")
+            .mapInArrow(_agreement, "a bigint, b bigint"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -268,36 +301,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
         rows.filter("content IS NOT NULL").groupBy("content")
         .agg(F.min(F.struct("_key", "_key2", "bands", "registers")).alias("one")).select("content", "one.*"))
     members = contents.select("content", F.explode("bands").alias("bucket"))
-    spread = F.xxhash64("content", "bucket")
-    pivots = (members.groupBy("bucket").agg(F.count("content").alias("n"), F.min("content").alias("shared"),
-                                            F.min_by("content", spread).alias("low"),
-                                            F.max_by("content", spread).alias("high")).filter("n > 1"))
-    met = cut_lineage(members.join(pivots, "bucket").select("content", "bucket", "shared", "low", "high"))
-
-    def pairs(*columns: str) -> DataFrame:
-        pair = met.select("content", F.explode(F.array(*columns)).alias("pivot")).filter("content != pivot")
-        pair = pair.select(F.least("content", "pivot").alias("a"), F.greatest("content", "pivot").alias("b")).distinct()
-        return (_with_sides(pair, contents, "registers").select("a", "b", "left", "right")
-                .mapInArrow(_agreement, "a bigint, b bigint"))
-
-    links = _verified(docs, contents, pairs("shared"))
-    classes = connected_components(links, "a", "b")
-    a, b = (classes.select(F.col("node").alias(c), F.col("component").alias(f"class_{c}")) for c in "ab")
-    between = (pairs("low", "high").join(a, "a", "left").join(b, "b", "left")
-               .filter("coalesce(class_a, a) != coalesce(class_b, b)").select("a", "b"))
-    more = _verified(docs, contents, between)
-    links = links.union(more)
+    buckets = members.groupBy("bucket").agg(F.count("content").alias("n")).filter("n > 1")
+    met = cut_lineage(members.join(buckets, "bucket"))
+    # Who meets most others has least of its own, and is the likeliest to be similar to them.
+    central = met.join(met.groupBy("content").agg(F.sum("n").alias("meets")), "content")
+    pivots = central.groupBy("bucket").agg(F.max_by("content", F.struct("meets", "content")).alias("other"))
+    links = _verified(docs, contents, _plausible(contents, met.join(pivots, "bucket").select("content", "other")))
     classes = connected_components(links, "a", "b").withColumnRenamed("node", "content")
 
-    # Pivots were compared with their whole bucket; other members of different classes were not with each other.
-    rest = (met.filter("content NOT IN (shared, low, high)").join(classes, "content", "left")
-            .select("content", "bucket", F.coalesce("component", "content").alias("class")))
-    mixed = rest.groupBy("bucket").agg(F.min("class").alias("first"), F.max("class").alias("last")).filter("first != last")
-    rest = cut_lineage(rest.join(mixed, "bucket", "left_semi").select("content", "class").distinct())
+    # Members of one bucket may still be in several classes, and be similar to others than its pivot.
+    members = met.join(classes, "content", "left").select("bucket", "content", F.coalesce("component", "content").alias("class"))
+    mixed = members.groupBy("bucket").agg(F.min("class").alias("first"), F.max("class").alias("last")).filter("first != last")
+    rest = cut_lineage(members.join(mixed, "bucket", "left_semi").select("content", "class").distinct())
     if count := rest.count():
         sets = _shingle_sets(docs, contents, rest.select("content"), count)
-        last = _linked(cut_lineage(_pairs_by_rarest(sets.join(rest, "content"))), sets)
-        classes = connected_components(links.union(last), "a", "b").withColumnRenamed("node", "content")
+        links = links.union(_links_by_rarest(sets, rest))
+        classes = connected_components(links, "a", "b").withColumnRenamed("node", "content")
 
     alone = F.xxhash64(F.lit("row"), "row")
     rows = (rows.select("doc_id", "row", "_key", "_key2", F.coalesce("content", alone).alias("content"))

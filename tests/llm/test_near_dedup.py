@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from corpora import ODD_ROWS, documents, prose
 
-from lakezones.llm.near_dedup import drop_near_copies, near_copies, prob_min_hash
+from lakezones.llm import near_dedup
+from lakezones.llm.near_dedup import _linked, drop_near_copies, near_copies, prob_min_hash
 from lakezones.llm.text_bytes import mix
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -61,6 +62,28 @@ def test_classes_match_all_pairs(spark, make_rows):
     assert {i for i, r in found.items() if r.kept} == {root(i) for i in sets}
 
 
+def test_pairs_grow_with_the_copies_of_a_text(spark, monkeypatch):
+    """Twice as many near copies of one text must not mean four times as many comparisons."""
+    compared = []
+
+    def linked(pairs, sets):
+        compared[-1] += pairs.count()
+        return _linked(pairs, sets)
+
+    monkeypatch.setattr(near_dedup, "_linked", linked)
+    generator, base = random.Random(9), prose(90, 150)
+    rows = []
+    for copy in range(800):
+        words = list(base)
+        for place in generator.sample(range(len(words)), generator.randint(1, 5)):
+            words[place] = generator.choice(["red", "green", f"w{copy}"])
+        rows.append((copy, " ".join(words)))
+    for count in (400, 800):
+        compared.append(0)
+        near_copies(documents(spark, rows[:count])).collect()
+    assert compared[1] < 3 * compared[0] and compared[1] < 10 * 800, compared
+
+
 def test_repeated_lines_do_not_part_near_copies(spark):
     page, menu = prose(80, 200), prose(81, 10)
     rows = [(1, " ".join(page + menu)), (2, " ".join(page + menu * 100)), (3, " ".join(prose(82, 200) + menu * 100))]
