@@ -249,7 +249,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Size, removed bytes and spans, and a digest of what is left of every document."""
+    """Size, removed bytes and spans, and the size and a digest of what is left of every document."""
     return cut_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.col("n_kept")).alias("n_removed"),
-        F.coalesce(F.size("spans"), F.lit(0)).cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.coalesce(F.size("spans"), F.lit(0)).cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        "n_kept")
