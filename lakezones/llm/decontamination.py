@@ -9,17 +9,20 @@ carries what is contaminated and one row per document, never the texts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.llm.rows import packed, row_keys, unpacked
+from lakezones.session import cut_lineage
 
 #: Words that make a window; an item of fewer is one window.
 WINDOW = 13
 #: Contaminated documents have at least one word in so many in windows.
 ONE_IN = 20
-#: Most benchmark windows that are sent to every task (about 150 bytes each);
-#: a larger benchmark is joined by a shuffle instead.
+#: Most benchmark windows that are sent to every task at once (about 150 bytes
+#: each); a larger benchmark is taken in parts, each with a scan of its own.
 BROADCAST_WINDOWS = 2_000_000
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -57,7 +60,8 @@ def overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, one_in:
     run of hit words, counted in words), ``contaminated`` (at least one
     word in ``one_in`` is hit), and the ``_key`` columns of ``keep_rows``.  A
     null or empty text has no words and is clean; benchmark items without
-    words or without an id never count; extra columns do not matter.
+    words do not matter; words of items without an id are hit, but there is no
+    id to list; extra columns do not matter.
     """
     grams = benchmark_windows(benchmark, window).cache()
     sizes = {r["length"]: r["count"] for r in grams.groupBy("length").count().collect()}  # at most `window` rows
@@ -67,11 +71,12 @@ def overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, one_in:
                                              F.lit(None).cast("array<string>").alias("gram"),
                                              F.lit(None).cast(grams.schema["items"].dataType).alias("items"))
     entries = grams.select("hash", "length", "gram", "items").unionByName(none)
-    if sum(sizes.values()) <= BROADCAST_WINDOWS:
-        entries = F.broadcast(entries)
+    parts = -(-sum(sizes.values()) // BROADCAST_WINDOWS) or 1
     key, key2 = row_keys()
-    scanned = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", key.alias("_key"),
-                          key2.alias("_key2"), words(F.col("text")).alias("w"))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", key.alias("_key"), key2.alias("_key2"), "text")
+    if parts > 1:
+        numbered = cut_lineage(numbered)  # rows must have the same number in every scan
+    scanned = numbered.select("row", "doc_id", "_key", "_key2", words(F.col("text")).alias("w"))
     at = scanned.withColumn("start", F.explode(F.sequence(F.lit(-1), F.size("w") - 1)))
     start, end = F.col("start"), F.size("w")
     hashes = [F.when((start >= 0) & (start + n <= end), _window_hash(F.col("w"), start, n))
@@ -79,10 +84,14 @@ def overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, one_in:
     hashes[0] = F.when(start < 0, F.lit(0).cast("bigint")).otherwise(hashes[0])
     at = at.withColumn("hash", hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes)))
     verified = (start < 0) | (F.slice("w", start + 1, F.col("length")) == F.col("gram"))
-    hits = at.join(entries, "hash").filter(((F.col("length") == 0) == (start < 0)) & verified)
+    hits = reduce(DataFrame.union, [
+        at.join(F.broadcast(entries.filter(F.pmod("hash", F.lit(parts)) == part)), "hash")
+        .filter(((F.col("length") == 0) == (start < 0)) & verified)
+        .select("row", "doc_id", "_key", "_key2", end.alias("n_words"), start.alias("start"), "length", "items")
+        for part in range(parts)])
     found = (hits.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("_key").alias("_key"), F.first("_key2").alias("_key2"),
-        F.first(F.size("w")).cast("bigint").alias("n_words"),
+        F.first("n_words").cast("bigint").alias("n_words"),
         F.array_sort(F.collect_set(F.when(start >= 0, F.struct(start.alias("start"),
                                                                (start + F.col("length")).alias("end"))))).alias("hits"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))

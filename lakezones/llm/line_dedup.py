@@ -11,7 +11,7 @@ threshold are counted exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.llm.rows import packed, row_keys, unpacked
@@ -21,12 +21,13 @@ from lakezones.session import cut_lineage
 SITES = 10
 #: Standard error of the sketches; estimates within 4 of it are counted exactly.
 ERROR = 0.1
-#: Most line hashes or documents sent to every task; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Most values (of 8 bytes) sent to every task; a larger table is joined by a shuffle.
+BROADCAST_VALUES = 4_000_000
 
 
-def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _small(table: DataFrame, values: Column) -> DataFrame:
+    """``table``, broadcast if its rows hold few enough ``values`` in all."""
+    return F.broadcast(table) if (table.agg(F.sum(values)).first()[0] or 0) <= BROADCAST_VALUES else table
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
@@ -47,7 +48,7 @@ def boilerplate(docs: DataFrame, sites: int = SITES, site: str = "source") -> Da
     spread = cut_lineage(lines.groupBy("line").agg(F.approx_count_distinct("site", ERROR).alias("sites"))
                          .filter(F.col("sites") >= sites * (1 - 4 * ERROR)))
     near = spread.filter(F.col("sites") <= sites * (1 + 4 * ERROR)).select("line")
-    exact = (lines.join(_small(near), "line", "left_semi").distinct().groupBy("line").agg(F.count("site").alias("sites"))
+    exact = (lines.join(_small(near, F.lit(1)), "line", "left_semi").distinct().groupBy("line").agg(F.count("site").alias("sites"))
              .filter(F.col("sites") >= sites))
     return spread.filter(F.col("sites") > sites * (1 + 4 * ERROR)).unionByName(exact)
 
@@ -59,12 +60,12 @@ def drop_boilerplate(docs: DataFrame, sites: int = SITES, site: str = "source")
     or replaced if there is one), the lines cut.  Other lines keep their order
     and form; a null text stays null; a text of boilerplate alone becomes empty.
     """
-    common = _small(cut_lineage(boilerplate(docs, sites, site).select("line")))
+    common = _small(cut_lineage(boilerplate(docs, sites, site).select("line")), F.lit(1))
     found = cut_lineage(_lines(docs, site).join(common, "line", "left_semi").groupBy("_key", "_key2")
                         .agg(F.collect_set("place").alias("cut")))
     text = F.col("row.text")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("cut", i)), "\n")
-    return unpacked(packed(docs).join(_small(found), ["_key", "_key2"], "left"), docs,
+    return unpacked(packed(docs).join(_small(found, 3 + F.size("cut")), ["_key", "_key2"], "left"), docs,
                     text=F.when(F.col("cut").isNull(), text).otherwise(kept),
                     n_removed=F.coalesce(F.size("cut"), F.lit(0)).cast("bigint"))
 

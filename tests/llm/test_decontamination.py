@@ -2,8 +2,10 @@
 
 import re
 
+import pytest
 from corpora import ODD_ROWS, documents, prose
 
+from lakezones.llm import decontamination
 from lakezones.llm.decontamination import cut_windows, drop_contaminated, overlap
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -35,7 +37,9 @@ ROWS = ODD_ROWS + [
     (24, " ".join(prose(1, 40)[:12])), (25, " ".join(prose(1, 40) * 3))]
 
 
-def test_overlap_matches_plain_scan(spark):
+@pytest.mark.parametrize("at_once", [2_000_000, 20])
+def test_overlap_matches_plain_scan(spark, monkeypatch, at_once):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", at_once)
     benchmark = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     found = overlap(documents(spark, ROWS).repartition(3), benchmark).collect()
     result = sorted((r.doc_id or -1, r.n_words, r.n_hit, r["items"], r.contaminated) for r in found)
