@@ -73,6 +73,6 @@ def stamped_day(content: Column | str) -> Column:
 
 
 def stamped_event(content: Column | str) -> Column:
-    """Event word after the bracketed timestamp (the third space-separated
-    word, since the timestamp holds a space), case kept; NULL when absent."""
-    return F.nullif(F.try_element_at(F.split(_col(content), " "), F.lit(3)), F.lit(""))
+    """Event word after the bracketed timestamp (the third word, since the
+    timestamp holds a space), however many spaces part them; NULL when absent."""
+    return F.nullif(F.regexp_extract(_col(content), "^[^ ]+ [^ ]+ +([^ ]+)", 1), F.lit(""))

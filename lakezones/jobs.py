@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakezones.plans import (actions, ads, audience, catalog, customers, kpis, lake, landing, messages,
-                             models, server_logs, social, transactions, zone)
+from lakezones.plans import (actions, ads, audience, catalog, customers, kpis, lake, landing, large_files, messages,
+                             models, quality, server_logs, social, transactions, zone)
 from lakezones.streaming import actions as stream_actions
 from lakezones.streaming import cleanse as stream_cleanse
 from lakezones.streaming import landing as stream_landing
@@ -78,6 +78,11 @@ JOBS: dict[str, Job] = {
     "unrouted_landing_files": landing.unrouted_landing_files,
     "reingest_modified_files": landing.reingest_modified_files,
     "backfill_missing_days": landing.backfill_missing_days,
+    "ingest_large_files": large_files.ingest_large_files,
+    "infer_csv_schema": large_files.infer_csv_schema,
+    "raw_zone_quality": quality.raw_zone_quality,
+    "rolling_active_users": audience.rolling_active_users_report,
+    "purchases_by_latency": audience.purchases_by_latency_report,
     "quarantine_bad_messages": messages.quarantine_bad_messages,
     "late_message_report": messages.late_message_report,
     "land_raw_zone": stream_topics.land_raw_zone,

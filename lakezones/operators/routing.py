@@ -25,15 +25,6 @@ def route(relative: Column) -> Column:
     return topic
 
 
-def ingestible_extension(path: Column | str) -> Column:
-    """True when the path ends in an ingested extension (case-sensitive)."""
-    p = F.col(path) if isinstance(path, str) else path
-    cond = None
-    for ext in LANDING_EXTENSIONS:
-        cond = p.endswith(ext) if cond is None else cond | p.endswith(ext)
-    return cond
-
-
 def extension(path: Column | str) -> Column:
     """``csv``, ``json`` or ``txt`` for an ingested file; NULL otherwise."""
     p = F.col(path) if isinstance(path, str) else path

@@ -8,12 +8,12 @@ Undated ads are kept (their ``date`` is NULL).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.datasets import AD_COLUMNS
 from lakezones.functions.values import day_text, double_text, integer_text, money_text
-from lakezones.operators.aggregate import avg_by, exact_mean, ratio
+from lakezones.operators.aggregate import avg_by, exact_means, ratio
 from lakezones.operators.dedup import keep_first
 from lakezones.operators.ranking import top_k
 from lakezones.session import run_folder
@@ -26,6 +26,7 @@ AD_KEY = ("ad_name", "platform", "objective")
 COUNTERS = ("impressions", "clicks", "conversions")
 RATIOS = ("ctr", "conversion_rate")
 MONEY = ("budget", "cpc", "cost_per_conversion")
+DATES = ("start_date", "end_date")
 
 # Defaults of the filled columns; budget and cost_per_conversion stay NULL.
 AD_DEFAULTS = {
@@ -35,21 +36,17 @@ AD_DEFAULTS = {
 }
 
 
+def typed_ad_field(c: str) -> Column:
+    """A raw text column as the cleanse reads it; an unparsable value is NULL."""
+    for columns, read in ((COUNTERS, integer_text), (RATIOS, double_text), (MONEY, money_text), (DATES, day_text)):
+        if c in columns:
+            return read(c)
+    return F.col(c)
+
+
 def type_ads(raw: DataFrame) -> DataFrame:
     """Raw text to typed columns; unparsable values become NULL."""
-    cols = []
-    for c in AD_COLUMNS:
-        if c in COUNTERS:
-            cols.append(integer_text(c).alias(c))
-        elif c in RATIOS:
-            cols.append(double_text(c).alias(c))
-        elif c in MONEY:
-            cols.append(money_text(c).alias(c))
-        elif c in ("start_date", "end_date"):
-            cols.append(day_text(c).alias(c))
-        else:
-            cols.append(F.col(c))
-    return raw.select(*cols)
+    return raw.select(*[typed_ad_field(c).alias(c) for c in AD_COLUMNS])
 
 
 def fill_ad_defaults(typed: DataFrame) -> DataFrame:
@@ -94,13 +91,10 @@ def ads_performance(ads: DataFrame, k: int = 10) -> DataFrame:
 
 
 def ctr_by_platform_objective(ads: DataFrame) -> DataFrame:
-    grouped = ads.groupBy("platform", "objective").agg(
-        F.count(F.lit(1)).alias("ads"),
-        exact_mean("ctr").alias("avg_ctr"),
-        F.sum("clicks").cast("bigint").alias("clicks"),
-        F.sum("impressions").cast("bigint").alias("impressions"))
-    return grouped.withColumn(
-        "computed_ctr", 100 * ratio(F.col("clicks"), F.col("impressions")))
+    grouped = exact_means(ads, ["platform", "objective"], "ctr", "avg_ctr", ads=F.count(F.lit(1)),
+                          clicks=F.sum("clicks"), impressions=F.sum("impressions"))
+    return grouped.select("platform", "objective", "ads", "avg_ctr", "clicks", "impressions",
+                          (100 * ratio(F.col("clicks"), F.col("impressions"))).alias("computed_ctr"))
 
 
 def ad_ratio_audit(raw: DataFrame, tolerance: float = 0.5) -> DataFrame:

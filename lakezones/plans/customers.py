@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakezones.functions import logs as L
 from lakezones.functions.times import month_start
 from lakezones.functions.values import integer_text
-from lakezones.operators.aggregate import count_if, exact_mean, exact_sum
+from lakezones.operators.aggregate import count_if, exact_means, exact_sum
 from lakezones.plans import actions, catalog, server_logs, social, transactions
 from lakezones.session import run_folder
 from lakezones.sources.tables import (raw_transactions, raw_users, server_log_lines, social_posts,
@@ -44,7 +44,7 @@ def customer_overview(tx: DataFrame, users: DataFrame, acts: DataFrame, posts: D
             F.count("user_id").alias("transactions"), exact_sum("total_amount").alias("spend"), F.max("date").alias("last_purchase")),
         acts.groupBy("user_id").agg(F.sum("actions").alias("actions")),
         social.distinct_posts(posts).groupBy("user_id").agg(F.count("user_id").alias("posts")),
-        logs.groupBy("user_id").agg(exact_mean("response_time").alias("avg_response_time")),
+        exact_means(logs, ["user_id"], "response_time", "avg_response_time"),
     ]
     rows = parts[0]
     for part in parts[1:]:

@@ -15,7 +15,7 @@ from lakezones.plans.zone import cleanse_zone
 from lakezones.session import run_folder
 from lakezones.sinks.transport import as_topic_messages, publish_messages
 from lakezones.sinks.zones import append_table
-from lakezones.sources.tables import landing_files
+from lakezones.sources.tables import landing_files, table_path
 from lakezones.sources.zones import CLEANSED_SCHEMAS, has_table, read_cleansed
 from lakezones.streaming.topics import read_landed, start_landing, subscribe_file_topics
 
@@ -69,7 +69,7 @@ def cleanse_landed_messages(spark: SparkSession, tables_dir: str, zone: str | No
     """Land the topic messages that are new to the zone, rebuild its cleansed
     tables from everything landed, and account for every day."""
     root = zone or run_folder(spark, "lake")
-    messages = subscribe_file_topics(spark, tables_dir, "partitioned_messages.parquet")
+    messages = subscribe_file_topics(spark, table_path(tables_dir, "partitioned_messages"))
     for query in start_landing(messages, root + "/raw", root + "/checkpoint"):
         query.awaitTermination()
     landed = read_landed(spark, root + "/raw")

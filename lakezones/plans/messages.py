@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.datasets import DAY_FIELD, TOPIC_FIELDS
+from lakezones.functions.json_text import sole_json_value
 from lakezones.functions.times import utc_day, utc_day_of_millis
 from lakezones.functions.values import day_text, integer_text
 from lakezones.sources.tables import topic_messages
@@ -44,17 +45,11 @@ def _payload_schema() -> str:
 
 
 def _one_object(text: F.Column) -> F.Column:
-    """True when a text is one JSON object and nothing else.
-
-    Spark's reader stops after the first value, so the text is read as the
-    only element of an array, where anything after the object is an error or
-    a second element.  Numbers may be a bare ``NaN``, but not infinite."""
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
-                           {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    """True when a text is one JSON object and nothing else.  Numbers may be a
+    bare ``NaN``, but not infinite."""
     infinite = text.contains("INF") | text.contains("Infinity")
     bare_infinity = infinite & text.rlike(_BARE.format(word="(?:Infinity|INF)"))
-    return F.coalesce((F.size(elements) == 1) & text.rlike(r"(?s)^\s*\{.*\}\s*$")
-                      & ~bare_infinity, F.lit(False))
+    return F.coalesce(sole_json_value(text).isNotNull() & text.rlike(r"(?s)^\s*\{.*\}\s*$") & ~bare_infinity, F.lit(False))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

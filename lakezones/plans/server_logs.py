@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakezones.functions import logs as L
 from lakezones.functions.values import valid_day
-from lakezones.operators.aggregate import avg_by, count_if, exact_mean, ratio
+from lakezones.operators.aggregate import avg_by, count_if, exact_means, ratio
 from lakezones.operators.dedup import distinct_rows
 from lakezones.operators.ranking import top_k, top_k_per_group
 from lakezones.session import run_folder
@@ -67,10 +67,8 @@ def logs_summary(logs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _timed_user_days(logs: DataFrame) -> DataFrame:
-    return (logs.filter(F.col("date").isNotNull() & F.col("user_id").isNotNull()
-                        & F.col("response_time").isNotNull())
-                .groupBy("date", "user_id")
-                .agg(exact_mean("response_time").alias("avg_response_time")))
+    timed = logs.filter(F.col("date").isNotNull() & F.col("user_id").isNotNull() & F.col("response_time").isNotNull())
+    return exact_means(timed, ["date", "user_id"], "response_time", "avg_response_time")
 
 
 def slowest_users_per_day(logs: DataFrame, k: int = 3) -> DataFrame:
@@ -80,10 +78,9 @@ def slowest_users_per_day(logs: DataFrame, k: int = 3) -> DataFrame:
 
 
 def response_time_by_event(lines: DataFrame) -> DataFrame:
-    return stamped_requests(lines).groupBy("day", "event").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count("response_time").alias("timed"),
-        exact_mean("response_time").alias("avg_response_time"))
+    return exact_means(stamped_requests(lines), ["day", "event"], "response_time", "avg_response_time",
+                       requests=F.count(F.lit(1)), timed=F.count("response_time")).select(
+        "day", "event", "requests", "timed", "avg_response_time")
 
 
 def error_rate_by_day(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ partial row per task through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.datasets import TRANSACTION_COLUMNS
@@ -30,17 +30,17 @@ SURVIVOR_ORDER = ("is_incomplete", "date", "user_id", "product_id", "quantity",
                   "total_amount", "payment_method")
 
 
+_READERS = {"user_id": integer_text, "product_id": integer_text, "date": day_text, "quantity": integer_text, "total_amount": money_text}
+
+
+def typed_transaction_field(c: str) -> Column:
+    """A raw text column as the cleanse reads it; an unparsable value is NULL."""
+    return _READERS.get(c, F.col)(c)
+
+
 def type_transactions(raw: DataFrame) -> DataFrame:
     """Raw text columns to typed values; unparsable values become NULL."""
-    return raw.select(
-        F.col("transaction_id"),
-        integer_text("user_id").alias("user_id"),
-        integer_text("product_id").alias("product_id"),
-        day_text("date").alias("date"),
-        integer_text("quantity").alias("quantity"),
-        money_text("total_amount").alias("total_amount"),
-        F.col("payment_method"),
-    )
+    return raw.select(*[typed_transaction_field(c).alias(c) for c in TRANSACTION_COLUMNS])
 
 
 def fill_transaction_defaults(typed: DataFrame) -> DataFrame:

@@ -19,6 +19,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def streamed(path: str) -> str:
+    """``path`` for a stream to read, be it a folder or one file.  Spark takes a
+    plain path for a folder, and a pattern for whatever it matches."""
+    return path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]"
+
+
 def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_transactions")
 

@@ -16,14 +16,15 @@ from lakezones.datasets import USER_ACTION_COLUMNS, text_schema
 from lakezones.functions.times import utc_timestamp_text
 from lakezones.functions.values import integer_text
 from lakezones.session import run_folder
+from lakezones.sources.tables import streamed, table_path
 
 
-def subscribe_action_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
+def subscribe_action_files(spark: SparkSession, path: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(text_schema(USER_ACTION_COLUMNS)).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(text_schema(USER_ACTION_COLUMNS)).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(streamed(path))
 
 
 def stream_hourly_rows(actions: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def hourly_actions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the user action log of a tables folder and return the hourly
     counts per action."""
     root = run_folder(spark, "stream")
-    actions = subscribe_action_files(spark, tables_dir, "user_actions.parquet")
+    actions = subscribe_action_files(spark, table_path(tables_dir, "user_actions"))
     start_hourly_rows(actions, root + "/hourly", root + "/checkpoint").awaitTermination()
     rows = spark.read.schema("log_id string, user_id bigint, action string, window_start timestamp") \
                 .parquet(root + "/hourly")

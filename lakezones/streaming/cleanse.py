@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakezones.functions import logs as L
-from lakezones.operators.aggregate import exact_mean
+from lakezones.operators.aggregate import exact_means
 from lakezones.plans import transactions as tx
 from lakezones.plans.messages import dataset_rows, landed_messages
 from lakezones.session import run_folder
 from lakezones.sinks.changelog import append_changes, current_rows
+from lakezones.sources.tables import table_path
 from lakezones.streaming.topics import subscribe_file_topics
 
 _DATA_COLUMNS = ("user_id", "product_id", "date", "quantity", "total_amount", "payment_method",
@@ -80,14 +81,13 @@ def start_log_rows(messages: DataFrame, path: str, checkpoint: str,
 
 
 def user_latency(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id").agg(exact_mean("response_time").alias("avg_response_time"),
-                                       F.count(F.lit(1)).alias("rows"))
+    return exact_means(rows, ["user_id"], "response_time", "avg_response_time", rows=F.count(F.lit(1)))
 
 
 # --- jobs over a tables folder ---------------------------------------------------
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return subscribe_file_topics(spark, tables_dir, "topic_messages.parquet")
+    return subscribe_file_topics(spark, table_path(tables_dir, "topic_messages"))
 
 
 def _run_transaction_upserts(spark: SparkSession, tables_dir: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql.types import (BinaryType, LongType, StringType, StructField,
 
 from lakezones.plans.landing import LANDING_ROOT, MESSAGE_COLUMNS, ingest_landing
 from lakezones.session import run_folder
+from lakezones.sources.tables import streamed, table_path
 
 BINARY_FILE_SCHEMA = StructType([
     StructField("path", StringType()),
@@ -46,13 +47,13 @@ def stream_landing_folder(spark: SparkSession, folder: str,
     return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
-def stream_listing_table(spark: SparkSession, folder: str, glob: str = "*.parquet",
+def stream_listing_table(spark: SparkSession, path: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Listing rows stored as Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(LISTING_SCHEMA).option("pathGlobFilter", glob)
+    """Listing rows stored as Parquet files at ``path``: a folder in which they arrive, or one file."""
+    reader = spark.readStream.schema(LISTING_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(streamed(path))
 
 
 def start_ingest(files: DataFrame, transport: str, checkpoint: str,
@@ -73,6 +74,6 @@ def stream_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landing listing of a tables folder into a transport folder
     of this run and return every published message."""
     root = run_folder(spark, "stream")
-    files = stream_listing_table(spark, tables_dir, "landing_files.parquet")
+    files = stream_listing_table(spark, table_path(tables_dir, "landing_files"))
     start_ingest(files, root + "/topics", root + "/checkpoint").awaitTermination()
     return read_transport(spark, root + "/topics")

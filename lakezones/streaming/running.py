@@ -11,6 +11,7 @@ from lakezones.operators.aggregate import count_if, ratio
 from lakezones.plans import ads
 from lakezones.plans.messages import dataset_rows, landed_messages
 from lakezones.session import run_folder
+from lakezones.sources.tables import table_path
 from lakezones.streaming.topics import subscribe_file_topics
 
 
@@ -62,7 +63,7 @@ def hourly_error_rate(counts: DataFrame) -> DataFrame:
 def stream_campaign_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each campaign's cost over the whole stream of ads messages."""
     root = run_folder(spark, "stream")
-    messages = subscribe_file_topics(spark, tables_dir, "partitioned_messages.parquet")
+    messages = subscribe_file_topics(spark, table_path(tables_dir, "partitioned_messages"))
     query = start_distinct_ads(messages, root + "/ads", root + "/checkpoint")
     query.awaitTermination()
     return campaign_spend(spark.read.parquet(root + "/ads"))
@@ -71,6 +72,6 @@ def stream_campaign_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly share of failed requests over the whole stream of log messages."""
     root = run_folder(spark, "stream")
-    messages = subscribe_file_topics(spark, tables_dir, "partitioned_messages.parquet")
+    messages = subscribe_file_topics(spark, table_path(tables_dir, "partitioned_messages"))
     start_hourly_counts(messages, root + "/hours", root + "/checkpoint").awaitTermination()
     return hourly_error_rate(spark.read.schema("hour timestamp, requests bigint, errors bigint").parquet(root + "/hours"))

@@ -22,6 +22,7 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType,
 
 from lakezones.plans.messages import classify_messages, landed_counts
 from lakezones.session import run_folder
+from lakezones.sources.tables import streamed, table_path
 
 MESSAGE_SCHEMA = StructType([
     StructField("topic", StringType()),
@@ -43,13 +44,13 @@ LANDED_SCHEMA = StructType([
 ])
 
 
-def subscribe_file_topics(spark: SparkSession, folder: str, glob: str = "*.parquet",
+def subscribe_file_topics(spark: SparkSession, path: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream message rows from Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", glob)
+    """Stream message rows from Parquet files at ``path``: a folder in which they arrive, or one file."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(streamed(path))
 
 
 def subscribe_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str],
@@ -104,7 +105,7 @@ def land_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing streams into a fresh raw root of this run; return the records
     landed per dataset and day."""
     root = run_folder(spark, "stream")
-    messages = subscribe_file_topics(spark, tables_dir, "topic_messages.parquet")
+    messages = subscribe_file_topics(spark, table_path(tables_dir, "topic_messages"))
     for query in start_landing(messages, root + "/raw", root + "/checkpoint"):
         query.awaitTermination()
     return landed_counts(read_landed(spark, root + "/raw"))

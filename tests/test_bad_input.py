@@ -1,11 +1,16 @@
 """Odd records are read, quarantined or counted as missing; none stops a job.  All records are made up."""
 
 import json
+import math
+import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakezones.datasets import TRANSACTION_COLUMNS
+from lakezones.functions.logs import stamped_event
+from lakezones.operators.aggregate import exact_means
 from lakezones.plans import landing, messages, server_logs, social
 from lakezones.sinks.zones import append_raw_csv
 from lakezones.sources.zones import read_raw_csv
@@ -19,7 +24,7 @@ def _classified(spark, values, topic="transactions"):
 
 def test_only_one_json_object_per_message_lands(spark):
     good = '{"transaction_id": "a \\" NaN, }", "date": "2024-01-02", "quantity": NaN, "total_amount": 7.0}'
-    bad = [good + " garbage", good + good, good + "," + good, good.replace('"', "'"), f"[{good}]", "NaN", "", b"\xff{}",
+    bad = ['{"date": "2024-01-02"}][{"date": "2024-01-02"}', good + " garbage", good + good, good + "," + good, good.replace('"', "'"), f"[{good}]", "NaN", "", b"\xff{}",
            '{"date": "2024-01-02", "quantity": Infinity}', '{"date": "2024-01-02"', '{"date": "2024-01-02", "quantity": -INF}']
     rows = _classified(spark, [good, f"  {good}\n", '{"date": "2024-01-02", "payment_method": "Infinity"}', *bad])
     assert [r["reason"] for r in rows] == [None] * 3 + ["malformed"] * len(bad)
@@ -49,7 +54,40 @@ def test_post_times_in_the_hour_that_repeats(spark):
 def test_a_huge_latency_spoils_no_report(spark):
     lines = [f"[2024-01-02 10:00:00] view user_id={u} response_time={t}s" for u, t in ((1, "0.5"), (1, "9" * 32), (2, "1.5"))]
     logs = server_logs.clean_logs(server_logs.wrap_log_lines(spark.createDataFrame([(x,) for x in lines], "line string")))
-    assert {r["user_id"]: r["avg_response_time"] for r in server_logs.logs_summary(logs).collect()} == {1: 0.5, 2: 1.5}
+    assert {r["user_id"]: r["avg_response_time"] for r in server_logs.logs_summary(logs).collect()} == {
+        1: (0.5 + float("9" * 32)) / 2, 2: 1.5}
+
+
+def test_means_keep_every_digit_whatever_the_partitions(spark):
+    generator = random.Random(1)
+    values = [generator.choice([-1, 1]) * 10.0 ** generator.uniform(-300, 300) for _ in range(400)]
+    groups = {"wide": values, "tiny": [1e-12, 3e-12], "mixed": [0.5, 4e30, -4e30], "zero": [0.0, None, 1.0],
+              "none": [None], "odd": [float("nan"), float("inf"), 2.0], "many": [0.1] * 1000}
+    rows = [(g, v) for g, vs in groups.items() for v in vs]
+    for parts in (1, 7):
+        df = spark.createDataFrame(rows, "g string, v double").repartition(parts)
+        found = {r["g"]: (r["m"], r["n"]) for r in exact_means(df, ["g"], "v", "m", n=F.count(F.lit(1))).collect()}
+        for g, vs in groups.items():
+            finite = [Fraction(v) for v in vs if v is not None and math.isfinite(v)]
+            want = float(sum(finite) / len(finite)) if finite else None
+            assert found[g][1] == len(vs) and found[g][0] == (want and pytest.approx(want, rel=1e-15)), g
+
+
+def test_landing_json_is_one_array_and_nothing_else(spark):
+    texts = {"single_quotes": "[{'a': 1}]", "more": '[{"a": 1}] oops', "two": '[{"a": 1}][{"a": 2}]', "outwards": '[1]][[2]',
+             "object": '{"a": 1}', "good": ' [{"a": 1}, "{x", 5, {"a": [2]}]\n', "numbers": "[1, 2]", "none": "[]"}
+    files = spark.createDataFrame([(f"file:/data/landing/d/social_posts_{n}.json", None, 1, bytearray(t.encode())) for n, t in texts.items()],
+                                  "path string, modification_time timestamp, length bigint, content binary")
+    found = [(r["path"], r["record_no"], json.loads(r["value"])) for r in landing.ingest_landing(files).orderBy("record_no").collect()]
+    good = "file:/data/landing/d/social_posts_good.json"
+    assert found == [(good, 1, {"a": 1}), (good, 4, {"a": [2]})]
+    reasons = {r["path"].split("posts_")[1][:-5]: r["reason"] for r in landing.unrouted_files(files).collect()}
+    assert reasons == dict.fromkeys(("single_quotes", "more", "two", "outwards", "object"), "unparsable") | {"numbers": "empty", "none": "empty"}
+
+
+def test_events_after_two_spaces(spark):
+    line = spark.createDataFrame([("[2024-01-02 10:00:00]  error x",), ("[2024-01-02 10:00:00] view",), ("[2024-01-02 10:00:00]",)], "line string")
+    assert [r[0] for r in line.select(stamped_event("line")).collect()] == ["error", "view", None]
 
 
 def _ingested(spark, text):
@@ -68,7 +106,8 @@ def test_csv_keeps_every_field_and_record(spark):
         {"a": "6", "b": None, "a.1": None, "Unnamed: 3": None, "a.1 (column 5)": None}]
     assert _ingested(spark, '﻿name,size\n5" pipe,2\n"two\nlines, ""quoted""",3\n"",""\nlast,4,extra\n') == [
         {"name": '5" pipe', "size": "2"}, {"name": 'two\nlines, "quoted"', "size": "3"}, {"name": None, "size": None},
-        {"name": "last", "size": "4"}]
+        {"name": "last", "size": "4", "beyond header: 2": "extra"}]
+    assert _ingested(spark, 'only\n \n\n""\nx\n') == [{"only": " "}, {"only": None}, {"only": "x"}]
 
 
 def test_line_breaks_survive_the_csv_zone(spark, tmp_path):

@@ -7,6 +7,10 @@ from lakezones.plans.landing import LEDGER_SCHEMA
 from lakezones.sinks import changelog
 from lakezones.sources.tables import landing_files, raw_ads, raw_transactions, server_log_lines
 from lakezones.sources.zones import read_cleansed
+from lakezones.streaming import actions as stream_actions
+from lakezones.streaming import cleanse as stream_cleanse
+from lakezones.streaming import landing as stream_landing
+from lakezones.streaming import running, topics
 
 
 def test_good_input_replaces_and_bad_input_leaves(spark, tables_small, tmp_path):
@@ -59,3 +63,24 @@ def test_changelog_reads_latest_snapshot_and_later_changes(spark, tmp_path, monk
     current = changelog.current_rows(spark, path, ["key"])
     assert {r["key"]: r["value"] for r in current.collect()} == {"k0": 4, "k1": 5, "k2": 6, "k3": 7, "all": 7}
     assert spark.read.parquet(f"{path}/snapshots").select("batch").distinct().count() == 2
+
+
+def test_backfill_leaves_the_days_it_added(spark, tables_small, tmp_path):
+    place, tables = str(tmp_path / "raw"), str(tmp_path)
+    landing_files(spark, tables_small).write.parquet(f"{tables}/landing_files.parquet")
+    raw_transactions(spark, tables_small).filter("day < '2024-03-01'").write.parquet(f"{tables}/raw_transactions.parquet")
+    first = landing.backfill_missing_days(spark, tables, zone=place).collect()
+    assert first and landing.backfill_missing_days(spark, tables, zone=place).count() == 0
+    kept = spark.read.option("header", True).csv(f"{place}/transactions")
+    assert kept.count() == sum(r["records"] for r in first)
+
+
+def test_streams_read_tables_that_are_folders(spark, tables_small, tmp_path):
+    for name in ("topic_messages", "partitioned_messages", "user_actions", "landing_files"):
+        spark.read.parquet(f"{tables_small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs = (topics.land_raw_zone, stream_landing.stream_landing_files, stream_cleanse.stream_top_products,
+            stream_cleanse.stream_dedup_transactions, stream_cleanse.stream_logs_summary, stream_actions.hourly_actions_stream,
+            running.stream_campaign_spend, running.stream_hourly_error_rate, lake.cleanse_landed_messages)
+    for job in jobs:
+        file, folder = (sorted(map(str, job(spark, place).collect())) for place in (tables_small, str(tmp_path)))
+        assert file == folder and file, job.__name__
