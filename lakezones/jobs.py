@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakezones.plans import (actions, ads, audience, catalog, customers, kpis, lake, landing, large_files, messages,
+from lakezones.plans import (actions, ads, audience, catalog, customer_records, customers, kpis, lake, landing, large_files, messages,
                              models, quality, server_logs, social, transactions, zone)
 from lakezones.streaming import actions as stream_actions
 from lakezones.streaming import cleanse as stream_cleanse
@@ -93,6 +93,8 @@ JOBS: dict[str, Job] = {
     "hourly_actions_stream": stream_actions.hourly_actions_stream,
     "stream_campaign_spend": stream_running.stream_campaign_spend,
     "stream_hourly_error_rate": stream_running.stream_hourly_error_rate,
+    "customer_merge": customer_records.customer_merge_table,
+    "link_customer_records": customer_records.customer_links_report,
     "purchase_retention": customers.purchase_retention_report,
     "customer_overview": customers.customer_overview_report,
     "cleanse_landed_messages": lake.cleanse_landed_messages,

@@ -30,12 +30,14 @@ def append_changes(changes: DataFrame, batch_id: int, path: str, keys: Sequence[
         current_rows(changes.sparkSession, path, keys).write.mode("overwrite").parquet(f"{path}/snapshots/batch={batch_id}")
 
 
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row of every key."""
-    data = spark.read.parquet(f"{path}/changes")
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """The latest row of every key; with ``before``, as it was before that batch."""
+    earlier = F.lit(True) if before is None else F.col("batch") < before
+    data = spark.read.parquet(f"{path}/changes").filter(earlier)
     if has_table(spark, f"{path}/snapshots"):
-        snapshots = spark.read.parquet(f"{path}/snapshots")
+        snapshots = spark.read.parquet(f"{path}/snapshots").filter(earlier)
         latest = snapshots.agg(F.max("batch")).first()[0]
-        # Both filters are on the partition column, so older files are not read.
-        data = data.filter(F.col("batch") > latest).unionByName(snapshots.filter(F.col("batch") == latest))
+        if latest is not None:
+            # Both filters are on the partition column, so older files are not read.
+            data = data.filter(F.col("batch") > latest).unionByName(snapshots.filter(F.col("batch") == latest))
     return keep_first(data, list(keys), [F.desc("batch")]).drop("batch")
