@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakezones.datasets import AD_COLUMNS, TRANSACTION_COLUMNS
 from lakezones.plans import ads, server_logs, transactions
-from lakezones.plans.landing import ingest_landing
+from lakezones.plans.landing import ingest_landing, pending_files, record_sent
 from lakezones.plans.messages import classify_messages, dataset_rows
 from lakezones.plans.zone import cleanse_zone
 from lakezones.session import run_folder
@@ -80,13 +80,16 @@ def landing_to_reports(spark: SparkSession, tables_dir: str, zone: str | None =
     """Publish the landing files' records, land them by day, rebuild the
     cleansed tables from everything landed, and return the reports.
 
-    Running again on the same zone lands the records again, and deduplication
-    leaves the cleansed tables as they were."""
+    A later run on the same zone only lands files that are new or changed.
+    They are recorded after they have landed: a crash in between lands them
+    again, and deduplication leaves the cleansed tables as they were."""
     root = zone or run_folder(spark, "lake")
-    batch = run_folder(spark, "transport")
-    publish_messages(ingest_landing(landing_files(spark, tables_dir)), batch)
+    batch, files = run_folder(spark, "transport"), landing_files(spark, tables_dir)
+    pending = pending_files(files, root + "/ledger")
+    publish_messages(ingest_landing(files.join(pending.select("path"), "path", "left_semi")), batch)
     sent = spark.read.schema("topic string, path string, record_no bigint, value string").parquet(batch)
     classified = classify_messages(as_topic_messages(sent))
     append_table(classified.filter("reason IS NULL").drop("reason"), root + "/raw", "day")
     append_table(classified.filter("reason IS NOT NULL").drop("day"), root + "/quarantine")
+    record_sent(pending, root + "/ledger")
     return ranked_reports(cleanse_landed(spark.read.parquet(root + "/raw"), root + "/cleansed"))

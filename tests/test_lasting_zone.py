@@ -1,9 +1,16 @@
 """Zones that stay from run to run."""
 
+import json
+
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
+from lakezones.datasets import AD_COLUMNS, TRANSACTION_COLUMNS
 from lakezones.plans import lake, landing, zone
+from lakezones.plans.ads_sql import ADS_PERFORMANCE_SQL
 from lakezones.plans.landing import LEDGER_SCHEMA
+from lakezones.plans.transactions_sql import TOP_PRODUCTS_SQL
 from lakezones.sinks import changelog
 from lakezones.sources.tables import landing_files, raw_ads, raw_transactions, server_log_lines
 from lakezones.sources.zones import read_cleansed
@@ -46,13 +53,31 @@ def test_ledger_is_read_by_later_runs(spark, tables_small, tmp_path):
 
 def test_running_the_lake_again_changes_nothing(spark, tables_small, tmp_path):
     rows = lambda df: sorted(map(str, df.collect()))
-    for job in (lake.cleanse_landed_messages, lake.landing_to_reports):
+    for job, raw in ((lake.cleanse_landed_messages, "raw/zone"), (lake.landing_to_reports, "raw")):
         place = str(tmp_path / job.__name__)
         first = rows(job(spark, tables_small, zone=place))
+        landed = spark.read.parquet(f"{place}/{raw}").count()
         assert first and rows(job(spark, tables_small, zone=place)) == first
+        assert landed == spark.read.parquet(f"{place}/{raw}").count() > 0
         assert rows(job(spark, tables_small)) == first
 
 
+def test_reports_from_landing_files_equal_sql_over_their_records(spark, tables_small):
+    """DuckDB reads the published records as if they were the raw tables."""
+    found: dict = {}
+    for r in sorted(lake.landing_to_reports(spark, tables_small).collect(), key=lambda r: (r["report"], r["rank"])):
+        found.setdefault(r["report"], []).append((r["item"], r["value"]))
+    messages = landing.ingest_landing(landing_files(spark, tables_small)).select("topic", "value").collect()
+    for topic, columns, report, sql in (("transactions", TRANSACTION_COLUMNS, "top-products", TOP_PRODUCTS_SQL),
+                                        ("ads", AD_COLUMNS, "ads-performance", ADS_PERFORMANCE_SQL)):
+        con, records = duckdb.connect(), [json.loads(m["value"]) for m in messages if m["topic"] == topic]
+        con.execute(f"CREATE TABLE raw_{topic} ({', '.join(f'{chr(34)}{c}{chr(34)} VARCHAR' for c in columns)})")
+        con.executemany(f"INSERT INTO raw_{topic} VALUES ({', '.join('?' * len(columns))})", [[r.get(c) for c in columns] for r in records])
+        want = [(None if item is None else str(item), value) for item, value in con.execute(sql).fetchall()]
+        assert [item for item, _ in found[report]] == [item for item, _ in want]
+        assert [value for _, value in found[report]] == pytest.approx([value for _, value in want])
+
+
 def test_changelog_reads_latest_snapshot_and_later_changes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 3)
     path = str(tmp_path / "log")
