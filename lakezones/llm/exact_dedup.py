@@ -60,7 +60,8 @@ def _merge_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.ones(len(sizes), bool)
         new[1:] = (digests[1:] != digests[:-1]).any(axis=1) | (sizes[1:] != sizes[:-1])
         first = np.flatnonzero(new)
-        merged = table.take(pa.array(first)).set_column(4, "copies", pa.array(np.add.reduceat(copies, first)))
+        merged = table.take(pa.array(first)).set_column(  # the field as it came, so that the next batch fits on
+            4, table.schema.field("copies"), pa.array(np.add.reduceat(copies, first)))
         waiting = merged.slice(len(first) - 1)
         yield from merged.slice(0, len(first) - 1).combine_chunks().to_batches()
     if waiting is not None:

@@ -40,6 +40,19 @@ def test_drop_copies_keeps_one_row_of_each_text_with_all_columns(spark):
     assert {(r.row, r._key) for r in kept.collect()} == {("r", "k")}
 
 
+def test_copies_are_found_across_the_batches_of_a_partition(spark):
+    rows = [(n, f"text {n % 40}") for n in range(200)]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    try:
+        found = merge_copies(documents(spark, rows).coalesce(1), "largest").collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == [
+        (n, 160 + n % 40, 5, n >= 160) for n in range(200)]
+
+
 def test_empty_table(spark):
     docs = documents(spark, ODD_ROWS).filter("false")
     assert merge_copies(docs).count() == 0
