@@ -1,4 +1,10 @@
+import random
+from collections import Counter, defaultdict
+from datetime import date
+from itertools import combinations
+
 import pytest
+from pyspark.sql import functions as F
 
 from lakezones.plans import transactions as tx
 from lakezones.plans import transactions_sql as sql
@@ -59,3 +65,35 @@ def test_raw_csv_zone_rejects_reordered_header(spark, tmp_path):
     (day / "part-0.csv").write_text(header + "\n" + ",".join(["x"] * len(TRANSACTION_COLUMNS)) + "\n")
     with pytest.raises(Exception):
         read_raw_csv(spark, str(tmp_path), TRANSACTION_COLUMNS).collect()
+
+
+def _bought(spark, rows):
+    return spark.createDataFrame([(user, date(2024, 1, day) if day else None, product) for user, day, product in rows],
+                                 "user_id bigint, date date, product_id bigint")
+
+
+@pytest.mark.parametrize("min_baskets", [1, 2, 5])
+def test_copurchase_pairs_match_plain_counting(spark, min_baskets):
+    chance = random.Random(min_baskets)
+    rows = [(7, chance.randint(1, 12), chance.randint(1, 40)) for _ in range(300)]
+    rows += [(chance.randint(8, 40), chance.randint(1, 5), chance.choice([1, 1, chance.randint(2, 40)])) for _ in range(400)]
+    rows += [(-1, 1, 2), (-1, 1, 3), (9, None, 1), (9, None, 2), (9, 1, None)]
+    baskets, support, expected = defaultdict(set), Counter(), Counter()
+    for user, day, product in rows:
+        if user != -1 and product is not None:
+            baskets[user, day].add(product)
+    for (_, day), products in baskets.items():
+        support.update(products)
+        if day:
+            expected.update(combinations(sorted(products), 2))
+    found = tx.product_copurchase_pairs(_bought(spark, rows), min_baskets).collect()
+    assert sorted(map(tuple, found)) == sorted(
+        (a, b, n, n / support[a]) for (a, b), n in expected.items() if n >= min_baskets)
+
+
+def test_products_of_a_large_basket_that_rarely_meet_are_not_paired(spark):
+    rows = [(7, day, 1000 * (day % 2) + n) for day in range(1, 7) for n in range(300)]
+    rows += [(7, day, product) for day in range(1, 7) for product in (5000, 5001)]
+    items = _bought(spark, rows).withColumn("basket_size", F.lit(302).cast("bigint"))
+    pairs = tx.possible_pairs(items, tx.last_baskets(items, 5)).collect()
+    assert [tuple(p) for p in pairs] == [(5000, 5001, 2)]
