@@ -35,3 +35,14 @@ def test_stages_decide_and_keep_the_columns(spark, tables):
     assert len(kept & {20, 21, 22}) == 1 and len(kept & {4, 5, 6}) == 1
     assert not kept & {23, 24, *range(100, 180, 4)}
     assert {None, 7, 8, 9, 101, 102, 103} <= kept
+
+
+def test_partitions_of_several_batches_give_the_same_documents(spark, tables):
+    expected = {r.doc_id for r in corpus_pipeline.run(spark, tables).collect()}
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "9")
+    try:
+        assert {r.doc_id for r in corpus_pipeline.run(spark, tables).collect()} == expected
+    finally:
+        spark.conf.set(name, before)
