@@ -36,7 +36,8 @@ _BREAK, _LETTER, _DIGIT, _SIGN, _SPACES, _LAST_SPACE, _GLUE_SPACE, _SHORT, _LONG
 _FRESH, _IN_LETTERS, _IN_DIGITS, _IN_SIGNS, _IN_SPACES, _AFTER_GLUE, _TWO_LEFT, _ONE_LEFT = range(8)
 _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-_CHUNK_CHARS, _BLOCK, _WIDEST, _CACHED_PIECES = 1 << 20, 256, 48, 2_000_000
+# Work arrays take some 70 bytes per character of a chunk, the cache up to 50 per piece.
+_CHUNK_CHARS, _BLOCK, _WIDEST, _CACHED_PIECES = 1 << 18, 256, 48, 1_000_000
 
 
 def _automaton() -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +148,7 @@ class Tokenizer:
 
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
-        self.known_at = self.known_count = self.ids = np.zeros(0, np.int64)
+        self.known_at = self.known_count = self.ids = np.zeros(0, np.int32)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = (left << 32) | right
@@ -217,7 +218,7 @@ class Tokenizer:
     def _pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place in ``self.ids`` and token count of every piece, merging those not seen before."""
         keys, first, place = np.unique(slice_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > _CACHED_PIECES:
+        if len(self.known) > _CACHED_PIECES or len(self.ids) > 8 * _CACHED_PIECES:
             self._forget()
         at = np.searchsorted(self.known, keys)
         new = np.ones(len(keys), bool)
@@ -226,12 +227,10 @@ class Tokenizer:
         if new.any():
             counts, flat = self._merge(data, starts[first[new]], (ends - starts)[first[new]])
             places = len(self.ids) + np.cumsum(counts) - counts
-            self.ids = np.concatenate([self.ids, flat])
-            known = np.concatenate([self.known, keys[new]])
-            order = np.argsort(known, kind="stable")
-            self.known = known[order]
-            self.known_at = np.concatenate([self.known_at, places])[order]
-            self.known_count = np.concatenate([self.known_count, counts])[order]
+            self.ids = np.concatenate([self.ids, flat.astype(np.int32)])
+            self.known_at = np.insert(self.known_at, at[new], places)
+            self.known_count = np.insert(self.known_count, at[new], counts)
+            self.known = np.insert(self.known, at[new], keys[new])
             at = np.searchsorted(self.known, keys)
         return self.known_at[at][place], self.known_count[at][place]
 
@@ -262,12 +261,12 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_multi_50k.t
         return file.read()
 
 
-def text_groups(column: pa.Array) -> Iterator[list[str]]:
-    """Texts in groups of bounded length together (a longer text is alone)."""
+def text_groups(column: pa.Array, chars: int = _CHUNK_CHARS) -> Iterator[list[str]]:
+    """Texts in groups of up to ``chars`` characters together (a longer text is alone)."""
     group, size = [], 0
-    for text in column.to_pylist():
-        text = text or ""
-        if group and size + len(text) > _CHUNK_CHARS:
+    for value in column:  # one at a time, as a batch may hold many groups
+        text = value.as_py() or ""
+        if group and size + len(text) > chars:
             yield group
             group, size = [], 0
         group.append(text)

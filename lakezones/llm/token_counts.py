@@ -29,6 +29,7 @@ from lakezones.llm.text_bytes import slice_hashes
 #: Tokens that a model takes at once.
 LIMIT = 1024
 _CACHED_PIECES = 2_000_000
+_GROUP_CHARS = 1 << 20
 _SPLITTING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
@@ -141,7 +142,7 @@ def _counts(shared) -> Callable:
         vocabulary, common = shared.value
         counter = _counter(vocabulary)
         for batch in batches:
-            counts = [counter.count(texts, common) for texts in text_groups(batch.column("text"))]
+            counts = [counter.count(texts, common) for texts in text_groups(batch.column("text"), _GROUP_CHARS)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))],
                 ["doc_id", "n_bytes", "n_tokens"])

@@ -3,11 +3,14 @@
 import base64
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from corpora import ODD_ROWS, documents
+from corpora import ODD_ROWS, documents, prose
 
+from lakezones.llm import byte_bpe
 from lakezones.llm.byte_bpe import Tokenizer, encode_documents, read_vocabulary
 
 tiktoken = pytest.importorskip("tiktoken")
@@ -54,3 +57,26 @@ def test_documents_round_trip(spark, vocabulary, reference):
         assert ids.tolist() == reference.encode_ordinary(row.decoded.decode())
         assert not len(ends) or ends[-1] == len(row.decoded)
     assert encode_documents(documents(spark, rows).filter("false"), vocabulary).count() == 0
+
+
+def test_a_large_batch_takes_little_memory(vocabulary):
+    """Texts are taken out of a batch and worked on a few at a time."""
+    texts = [" ".join(prose(n, 500)) for n in range(1500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    encode = byte_bpe._encoder(vocabulary)
+    assert sum(b.num_rows for b in encode(iter([batch.slice(0, 10)]))) == 10  # the vocabulary's own tables are there now
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in encode(iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_remembered_pieces_give_the_same_ids(vocabulary, reference, monkeypatch):
+    """Ids stay right while pieces are remembered, met again and forgotten."""
+    monkeypatch.setattr(byte_bpe, "_CACHED_PIECES", 300)
+    tokenizer = Tokenizer(vocabulary)
+    for seed in [*range(12), *range(12)]:
+        text = " ".join(prose(seed, 100) + prose(seed + 1, 100))
+        assert tokenizer.encode([text])[0].tolist() == reference.encode_ordinary(text)
